@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from incidentlab.plans import evaluation as _e
 from incidentlab.plans import profiling as _p
+from incidentlab.plans import sampling as _s
 
 
 def queries() -> dict:
@@ -15,4 +17,10 @@ def queries() -> dict:
                  "missing_report", "duplicate_report", "numeric_summary", "iqr_outliers",
                  "box_stats", "clip_upper"):
         q[name] = getattr(_p, name)
+    for name in ("confusion_matrix", "classification_metrics", "classification_report",
+                 "roc_curve", "roc_auc", "compare_models", "permutation_importance",
+                 "error_rate_by_group", "false_negatives_by_group", "majority_baseline"):
+        q[name] = getattr(_e, name)
+    for name in ("sample_n", "stratified_split", "stratified_subsample", "stratified_folds"):
+        q[name] = getattr(_s, name)
     return q
