@@ -15,3 +15,32 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     key = "_scalar_key"
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key))
+
+
+def explode_ranges(df: DataFrame, start: str, end: str, out: str, chunk: int = 100_000) -> DataFrame:
+    """One row per integer in [start, end] of each input row.
+
+    Long ranges are first cut into chunks of at most ``chunk`` values and the
+    chunks are spread over tasks before they are expanded, so one row
+    standing for a third of the output does not land in one task.
+    """
+    chunks = (df.withColumn("_c0", F.explode(F.sequence(
+        F.col(start), F.col(end), F.lit(chunk).cast(df.schema[start].dataType))))
+        .withColumn("_c1", F.least(F.col("_c0") + F.lit(chunk - 1), F.col(end))))
+    spread = chunks.repartition("_c0")
+    return (spread.withColumn(out, F.explode(F.sequence(F.col("_c0"), F.col("_c1"))))
+            .drop("_c0", "_c1", start, end))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that computes ``df`` once.
+
+    A reliable checkpoint writes the data to the session's checkpoint folder
+    (shared storage on a cluster), so lineage is cut and a lost executor
+    does not force recomputation from the source.  Persisting first keeps
+    Spark from evaluating the plan a second time to write the files.
+    """
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
