@@ -5,6 +5,7 @@ from __future__ import annotations
 from incidentlab.plans import evaluation as _e
 from incidentlab.plans import profiling as _p
 from incidentlab.plans import sampling as _s
+from incidentlab.plans import spatial as _g
 
 
 def queries() -> dict:
@@ -23,4 +24,9 @@ def queries() -> dict:
         q[name] = getattr(_e, name)
     for name in ("sample_n", "stratified_split", "stratified_subsample", "stratified_folds"):
         q[name] = getattr(_s, name)
+    for name in ("project_to_metres", "unproject", "radius_neighbours", "k_distance_curve",
+                 "dense_share", "dbscan", "cluster_overview", "cluster_profile", "cluster_shape",
+                 "name_clusters", "silhouette", "cluster_rate_band", "dense_vs_noise_rate",
+                 "hotspot_points"):
+        q[name] = getattr(_g, name)
     return q

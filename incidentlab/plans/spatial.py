@@ -9,6 +9,7 @@ validating the hot spots does not recluster.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,21 @@ from incidentlab.functions import geo
 from incidentlab.functions.frames import explode_ranges
 from incidentlab.functions.ranking import running_total
 from incidentlab.operators import spatial as sp
-from incidentlab.plans.common import REPORTS, cleaned_reports
+from incidentlab.operators import hotspots as hs
+from incidentlab.operators.sampling import sample_n
+from incidentlab.plans.common import REPORTS, cleaned_reports, gazetteer
 from incidentlab.session import work_dir
-from incidentlab.sources.reports import table_path
+from incidentlab.sources.reports import ROW_ID_COLS, table_path
 
 EPS = 150.0
 MIN_SAMPLES = 200
 K = 200
+#: Layout of the materialised labelled table; part of its storage key.
+LABELS_LAYOUT = "v2"
 
 
-def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = cleaned_reports(spark, tables_dir)
+def _located(spark: SparkSession, tables_dir: str, with_row_id: bool = False) -> DataFrame:
+    df = cleaned_reports(spark, tables_dir, with_row_id)
     return geo.project_to_metres(
         df.where(F.col("latitud").isNotNull() & F.col("longitud").isNotNull()))
 
@@ -76,7 +81,6 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of an input table: its files, sizes and modification times."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
              .select("path", "length", "modificationTime").orderBy("path").collect())
-    import hashlib
     h = hashlib.sha1()
     for f in files:
         h.update(f"{f['path']}|{f['length']}|{f['modificationTime']}".encode())
@@ -95,16 +99,16 @@ def labelled_reports(spark: SparkSession, tables_dir: str, eps: float = EPS,
     """Cleaned located reports with their DBSCAN cluster, materialised once.
 
     Columns: folio, latitud, longitud, x, y, real, incidente_c4,
-    alcaldia_catalogo, franja, cluster.
+    alcaldia_catalogo, franja, the source row identity and cluster.
     """
     src = table_path(tables_dir, REPORTS)
-    tag = f"{_fingerprint(spark, src)}-{eps:g}-{min_samples}"
+    tag = f"{LABELS_LAYOUT}-{_fingerprint(spark, src)}-{eps:g}-{min_samples}"
     path = work_dir(spark, "dbscan", tag)
     done = os.path.join(path, "_SUCCESS")
     if not _exists(spark, done):
-        rows = _located(spark, tables_dir).select(
+        rows = _located(spark, tables_dir, with_row_id=True).select(
             "folio", "latitud", "longitud", "x", "y", "real", "incidente_c4",
-            "alcaldia_catalogo", "franja")
+            "alcaldia_catalogo", "franja", *ROW_ID_COLS)
         dbscan_labels(rows, eps, min_samples).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -124,3 +128,48 @@ def dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select("folio", "latitud", "longitud", F.lit(None).cast("bigint").alias("cluster")))
     return (labelled.select("folio", "latitud", "longitud", F.col("cluster").cast("bigint"))
             .unionByName(missing))
+
+
+def cluster_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of clusters and the count and share of clustered and noise reports."""
+    return hs.cluster_overview(labelled_reports(spark, tables_dir))
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str, top: int = 12) -> DataFrame:
+    """The twelve largest hot spots: size, centroid, % real and modal fields."""
+    return hs.cluster_profile(labelled_reports(spark, tables_dir), top)
+
+
+def cluster_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corridor or crossing/zone for every hot spot."""
+    return hs.cluster_shape(labelled_reports(spark, tables_dir))
+
+
+def name_clusters(spark: SparkSession, tables_dir: str, top: int = 12) -> DataFrame:
+    """Road names for the twelve largest hot spots from the gazetteer."""
+    profile = hs.cluster_profile(labelled_reports(spark, tables_dir), top)
+    return hs.name_clusters(profile, gazetteer(spark, tables_dir))
+
+
+def silhouette(spark: SparkSession, tables_dir: str, n: int = 20_000, seed: int = 42) -> DataFrame:
+    """Mean silhouette over a seeded uniform sample of min(n, clustered) reports."""
+    clustered = labelled_reports(spark, tables_dir).where(F.col("cluster") >= 0)
+    sample = sample_n(clustered, n, ROW_ID_COLS, seed).select("x", "y", "cluster")
+    return hs.silhouette(sample)
+
+
+def cluster_rate_band(spark: SparkSession, tables_dir: str, min_n: int = 200) -> DataFrame:
+    """Spread of % real across hot spots with at least min_n reports."""
+    return hs.cluster_rate_band(labelled_reports(spark, tables_dir), min_n)
+
+
+def dense_vs_noise_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """% real inside hot spots against % real in noise."""
+    return hs.dense_vs_noise_rate(labelled_reports(spark, tables_dir))
+
+
+def hotspot_points(spark: SparkSession, tables_dir: str, top: int = 12) -> DataFrame:
+    """The map layer: every clustered report with its hot spot's description."""
+    labelled = labelled_reports(spark, tables_dir)
+    names = hs.name_clusters(hs.cluster_profile(labelled, top), gazetteer(spark, tables_dir))
+    return hs.hotspot_points(labelled, names)

@@ -140,3 +140,18 @@ def test_projection_round_trip(spark):
     assert out.x == pytest.approx(105025.335, abs=1e-3)
     assert out.y == pytest.approx(110540.0, abs=1e-6)
     assert out.lat == pytest.approx(20.36, abs=1e-9) and out.lon == pytest.approx(-98.13, abs=1e-9)
+
+
+def test_dbscan_on_reports_matches_sql_with_small_min_samples(spark, sf001):
+    from incidentlab.plans import spatial
+    from incidentlab.plans.oracle import oracle_sql
+    from incidentlab.testing import duckdb_rows, rows_match
+    rows = spatial._located(spark, sf001).select("folio", "latitud", "longitud", "x", "y")
+    got = spatial.dbscan_labels(rows, 150.0, 20).select("folio", "latitud", "longitud", "cluster")
+    sql = oracle_sql("dbscan").replace("WHERE n >= 200", "WHERE n >= 20")
+    sql = sql.split("UNION ALL\nSELECT folio, latitud, longitud, CAST(NULL")[0]
+    _, want = duckdb_rows(sql, sf001)
+    rows_got = got.collect()
+    assert len({r.cluster for r in rows_got if r.cluster >= 0}) > 5
+    ok, why = rows_match(rows_got, want)
+    assert ok, why
