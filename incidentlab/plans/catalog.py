@@ -5,7 +5,11 @@ from __future__ import annotations
 from incidentlab.plans import evaluation as _e
 from incidentlab.plans import profiling as _p
 from incidentlab.plans import sampling as _s
+from incidentlab.plans import ingest as _i
+from incidentlab.plans import modeling as _m
 from incidentlab.plans import spatial as _g
+from incidentlab.streaming import intake as _si
+from incidentlab.streaming import scoring as _ss
 
 
 def queries() -> dict:
@@ -29,4 +33,12 @@ def queries() -> dict:
                  "name_clusters", "silhouette", "cluster_rate_band", "dense_vs_noise_rate",
                  "hotspot_points"):
         q[name] = getattr(_g, name)
+    for name in ("impute_mode", "impute_median", "one_hot", "standardize", "balanced_weights",
+                 "encode_features", "random_forest", "mlp", "grid_search", "train_report_classifier",
+                 "leakage_experiment", "compact_model_check", "model_roundtrip", "score_new_requests"):
+        q[name] = getattr(_m, name)
+    q["majority_baseline"] = _e.majority_baseline
+    q["ingest_intake_feed"] = _i.ingest_intake_feed
+    q["stream_intake_upsert"] = _si.stream_intake_upsert
+    q["stream_score_requests"] = _ss.stream_score_requests
     return q
