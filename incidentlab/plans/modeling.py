@@ -128,7 +128,8 @@ def grid_search(spark: SparkSession, tables_dir: str, settings: ml.ForestSetting
     best = rows[0]
     model = stored_forest(spark, tables_dir, "holdout", train,
                           ml.replace(settings, max_depth=best["max_depth"], min_leaf=best["min_leaf"]))
-    ml.save_model(model, output_path or work_dir(spark, "models", "grid_best", _tag(spark, tables_dir)))
+    ml.save_model(model, output_path or work_dir(spark, "models", "grid_best", _tag(spark, tables_dir),
+                                                 ml.settings_tag(settings)))
     return spark.createDataFrame(
         [(r["max_depth"], r["min_leaf"], float(r["mean"]), float(r["std"]), r["rank"]) for r in rows],
         "max_depth int, min_leaf int, mean_macro_f1 double, std_macro_f1 double, rank int")
@@ -144,8 +145,10 @@ def _tag(spark: SparkSession, tables_dir: str) -> str:
     return _fingerprint(spark, table_path(tables_dir, REPORTS))
 
 
-def classifier_path(spark: SparkSession, tables_dir: str) -> str:
-    return work_dir(spark, "models", "report_classifier", _tag(spark, tables_dir))
+def classifier_path(spark: SparkSession, tables_dir: str, settings: ml.ForestSettings = FOREST) -> str:
+    """Where the trained classifier of an input (and forest settings) is kept."""
+    return work_dir(spark, "models", "report_classifier", _tag(spark, tables_dir),
+                    ml.settings_tag(settings))
 
 
 def train_report_classifier(spark: SparkSession, tables_dir: str,
@@ -167,7 +170,7 @@ def train_report_classifier(spark: SparkSession, tables_dir: str,
     best = rows[0]
     model = stored_forest(spark, tables_dir, "stratified", train,
                           ml.replace(settings, max_depth=best["max_depth"], min_leaf=best["min_leaf"]))
-    path = model_path or classifier_path(spark, tables_dir)
+    path = model_path or classifier_path(spark, tables_dir, settings)
     ml.save_model(model, path)
     baseline = fit_majority(train).transform(test)
     forest = ml.score(model, test)
@@ -178,11 +181,12 @@ def train_report_classifier(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path + "_metrics")
 
 
-def load_classifier(spark: SparkSession, tables_dir: str) -> PipelineModel:
+def load_classifier(spark: SparkSession, tables_dir: str,
+                    settings: ml.ForestSettings = FOREST) -> PipelineModel:
     """The saved classifier of this input; trained and saved first if absent."""
-    path = classifier_path(spark, tables_dir)
+    path = classifier_path(spark, tables_dir, settings)
     if not ml.model_exists(spark, path):
-        train_report_classifier(spark, tables_dir)
+        train_report_classifier(spark, tables_dir, settings)
     return PipelineModel.load(path)
 
 
@@ -205,7 +209,7 @@ def compact_model_check(spark: SparkSession, tables_dir: str, settings: ml.Fores
     compact = stored_forest(spark, tables_dir, "holdout", train, ml.replace(settings, max_depth=20, min_leaf=20))
     f_full = ml.macro_f1(ml.score(full, test))
     f_compact = ml.macro_f1(ml.score(compact, test))
-    path = work_dir(spark, "models", "compact", _tag(spark, tables_dir))
+    path = work_dir(spark, "models", "compact", _tag(spark, tables_dir), ml.settings_tag(settings))
     ml.save_model(compact, path)
     size_mb = ml.stored_size(spark, path) / 1e6
     nodes = int(compact.stages[-1].totalNumNodes)
@@ -217,10 +221,11 @@ def compact_model_check(spark: SparkSession, tables_dir: str, settings: ml.Fores
         "size_mb double, accepted boolean")
 
 
-def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, tables_dir: str,
+                    settings: ml.ForestSettings = FOREST) -> DataFrame:
     """Save the classifier, report its size, reload it and compare holdout scores."""
-    model = load_classifier(spark, tables_dir)
-    path = work_dir(spark, "models", "roundtrip", _tag(spark, tables_dir))
+    model = load_classifier(spark, tables_dir, settings)
+    path = work_dir(spark, "models", "roundtrip", _tag(spark, tables_dir), ml.settings_tag(settings))
     ml.save_model(model, path)
     reloaded = PipelineModel.load(path)
     _, test = _holdout(spark, tables_dir)
@@ -246,8 +251,9 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
         .alias("label"))
 
 
-def score_new_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_new_requests(spark: SparkSession, tables_dir: str,
+                       settings: ml.ForestSettings = FOREST) -> DataFrame:
     """Score every scoring request with the saved classifier (reloaded, not retrained)."""
-    model = load_classifier(spark, tables_dir)
+    model = load_classifier(spark, tables_dir, settings)
     requests = scan_requests(spark, table_path(tables_dir, REQUESTS))
     return score_requests(model, requests)

@@ -15,7 +15,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentlab.plans.common import REQUESTS
-from incidentlab.plans.modeling import load_classifier, score_requests
+from incidentlab.ml.models import ForestSettings, settings_tag
+from incidentlab.plans.modeling import FOREST, load_classifier, score_requests
 from incidentlab.session import input_tag, work_dir
 from incidentlab.sources import storage
 from incidentlab.sources.reports import REQUEST_SCHEMA, table_path
@@ -32,11 +33,12 @@ def start_scoring(spark: SparkSession, model: PipelineModel, source_path: str, s
     return writer.start()
 
 
-def stream_score_requests(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
+def stream_score_requests(spark: SparkSession, tables_dir: str, sink: str | None = None,
+                          settings: ForestSettings = FOREST) -> DataFrame:
     """Score every request exactly once into a Parquet sink and return the sink."""
-    model = load_classifier(spark, tables_dir)
+    model = load_classifier(spark, tables_dir, settings)
     source = table_path(tables_dir, REQUESTS)
-    out = sink or work_dir(spark, "scored_requests", input_tag(source))
+    out = sink or work_dir(spark, "scored_requests", input_tag(source), settings_tag(settings))
     query = start_scoring(spark, model, source, out)
     query.awaitTermination()
     return spark.read.parquet(out)
