@@ -29,14 +29,12 @@ def day_band(hour: Column, bands=DAY_BANDS) -> Column:
     for name, start in reversed(bands):
         cond = hour >= start
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    # reversed order builds when(h>=18,...).when(h>=12,...): first match wins
     return F.when(hour.isNull(), F.lit(None)).otherwise(expr)
 
 
 def parse_time(text: Column, formats=TIME_FORMATS) -> Column:
-    """Parse text in any of ``formats`` to a timestamp without zone; else null."""
-    trimmed = F.trim(text)
-    parsed = [F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in formats]
+    """Parse text in exactly one of ``formats`` to a timestamp without zone; else null."""
+    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
     return F.coalesce(*parsed).cast("timestamp_ntz")
 
 

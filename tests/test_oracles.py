@@ -16,3 +16,14 @@ def test_query_matches_sql(spark, sf001, name):
     assert df.columns == list(cols)
     ok, why = rows_match(df.collect(), expected)
     assert ok, why
+
+
+@pytest.mark.parametrize("name", ["ingest_intake_feed", "stream_intake_upsert"])
+def test_feed_jobs_on_odd_rows(spark, data_root, tmp_path, name):
+    """The odd copy of the tables has nulls, copies and repeated keys."""
+    odd = f"{data_root}/odd"
+    df = queries()[name](spark, odd, str(tmp_path / "store"))
+    cols, expected = duckdb_rows(oracle_sql(name), odd)
+    assert df.columns == list(cols)
+    ok, why = rows_match(df.collect(), expected)
+    assert ok, why
