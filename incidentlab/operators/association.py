@@ -80,20 +80,20 @@ def chi_square_cramers_v(df: DataFrame, row: str, col: str) -> DataFrame:
     wc = Window.partitionBy(col)
     margins = (cells.withColumn("_r", F.sum("n").over(wr))
                .withColumn("_c", F.sum("n").over(wc)))
-    shape = cells.agg(F.count_distinct(row).alias("r"), F.count_distinct(col).alias("c"),
-                      F.sum("n").alias("n_total"))
+    shape = cells.agg(F.count_distinct(row).alias("_nr"), F.count_distinct(col).alias("_nc"),
+                      F.sum("n").alias("_ntot"))
     scored = with_scalars(margins, shape).withColumn(
-        "_e", F.col("_r") * F.col("_c") / F.col("n_total"))
-    dof = (F.col("r") - 1) * (F.col("c") - 1)
+        "_e", F.col("_r") * F.col("_c") / F.col("_ntot"))
+    dof = (F.col("_nr") - 1) * (F.col("_nc") - 1)
     diff = F.abs(F.col("n") - F.col("_e"))
     diff = F.when(dof == 1, F.greatest(diff - F.lit(0.5), F.lit(0.0))).otherwise(diff)
-    agg = scored.groupBy("r", "c", "n_total").agg(F.sum(diff * diff / F.col("_e")).alias("chi2"))
-    dofc = ((F.col("r") - 1) * (F.col("c") - 1)).cast("bigint")
-    k = F.least("r", "c")
+    agg = scored.groupBy("_nr", "_nc", "_ntot").agg(F.sum(diff * diff / F.col("_e")).alias("chi2"))
+    dofc = ((F.col("_nr") - 1) * (F.col("_nc") - 1)).cast("bigint")
+    k = F.least("_nr", "_nc")
     return agg.select(
-        F.col("n_total").cast("bigint").alias("n"), "chi2", dofc.alias("dof"),
+        F.col("_ntot").cast("bigint").alias("n"), "chi2", dofc.alias("dof"),
         chi2_sf(F.col("chi2"), dofc.cast("double")).alias("p_value"),
-        F.when(k > 1, F.sqrt(F.col("chi2") / F.col("n_total") / (k - 1))).alias("cramers_v"))
+        F.when(k > 1, F.sqrt(F.col("chi2") / F.col("_ntot") / (k - 1))).alias("cramers_v"))
 
 
 def category_mix(df: DataFrame, row: str, col: str, top: int = 5) -> DataFrame:
