@@ -180,7 +180,6 @@ def permutation_importance(transform, rows: DataFrame, cols: Sequence[str], id_c
     plan and reduced by one grouped aggregation.  ``rows`` is the evaluation
     sample, whose size the caller bounds.
     """
-    from incidentlab.operators.sampling import row_hash
 
     types = {f.name: f.dataType for f in rows.schema.fields}
     variants = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("repeat"))

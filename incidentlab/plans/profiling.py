@@ -7,10 +7,7 @@ Catalyst pushes the cleaning predicates and column pruning into it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incidentlab.functions.calendar import BAND_ORDER, WEEKDAYS
 from incidentlab.operators import association as assoc
@@ -44,10 +41,6 @@ def clean_reports_audited(spark: SparkSession, tables_dir: str,
     return prepare_audit(raw)
 
 
-def cleaned_table_path(spark: SparkSession, tables_dir: str) -> str:
-    return os.path.join(work_dir(spark, "cleaned", input_tag(tables_dir)))
-
-
 def rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of real reports per intake channel, largest channels first."""
     return assoc.rate_by_group(cleaned_reports(spark, tables_dir), "tipo_entrada", rank_by="n")
@@ -169,5 +162,3 @@ def clip_upper(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes to close capped at 1.2 times the upper fence, row by row."""
     return prof.clip_upper(cleaned_reports(spark, tables_dir), "tiempo_cierre_min", 1.2)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "os")]
