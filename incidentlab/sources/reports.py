@@ -137,9 +137,14 @@ def scan_gazetteer(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType = REPORT_SCHEMA,
                timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Read the open-data CSV export with a declared schema (no inference)."""
+    """Read the open-data CSV export with a declared schema (no inference).
+
+    Texts are kept exactly, leading and trailing spaces included.
+    """
     raw = (spark.read.schema(schema)
            .option("header", True)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
            .option("timestampNTZFormat", timestamp_format)
            .option("mode", "PERMISSIVE")
            .csv(path))
