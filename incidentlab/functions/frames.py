@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table (fitted statistics) to every row.
 
-    The one-row side is broadcast and joined on a constant key, so the large
-    side is never shuffled and no cartesian product is planned.
+    The one-row table becomes a single uncorrelated scalar subquery (its
+    columns packed in one struct), evaluated once and inlined, so the large
+    side is neither shuffled nor joined.
     """
-    key = "_scalar_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key))
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("_scalars")).scalar()
+    return (df.withColumn("_scalars", packed)
+            .select(*df.columns, *[F.col("_scalars")[c].alias(c) for c in cols]))
 
 
 def explode_ranges(df: DataFrame, start: str, end: str, out: str, chunk: int = 100_000) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from incidentlab.functions.frames import with_scalars
 from incidentlab.functions.quantiles import exact_quantiles, to_long
 from incidentlab.operators.profile import stack_strings
 
@@ -67,7 +68,7 @@ def balanced_weights(train: DataFrame, label: str = "real") -> DataFrame:
     """Per present class: n and N / (classes * n)."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     tot = counts.agg(F.sum("n").alias("_N"), F.count(F.lit(1)).alias("_k"))
-    return (counts.withColumn("_j", F.lit(1)).join(F.broadcast(tot.withColumn("_j", F.lit(1))), "_j")
+    return (with_scalars(counts, tot)
             .select(F.col(label), F.col("n").cast("bigint"),
                     (F.col("_N") / (F.col("_k") * F.col("n"))).alias("weight")))
 

@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentlab.functions.frames import with_scalars
+
 
 @dataclass(frozen=True)
 class Step:
@@ -94,9 +96,9 @@ def prepare_audit(df: DataFrame, steps: Sequence[Step] | None = None) -> DataFra
     current = df
     for i, s in enumerate(steps):
         nxt = s(current)
-        before = current.agg(F.count(F.lit(1)).alias("rows_before"), F.lit(1).alias("_k"))
-        after = nxt.agg(F.count(F.lit(1)).alias("rows_after"), F.lit(1).alias("_k"))
-        parts.append(before.join(after, "_k")
+        before = current.agg(F.count(F.lit(1)).alias("rows_before"))
+        after = nxt.agg(F.count(F.lit(1)).alias("rows_after"))
+        parts.append(with_scalars(before, after)
                      .select(F.lit(s.name).alias("step"), F.lit(i + 1).alias("position"),
                              "rows_before", "rows_after"))
         current = nxt

@@ -21,14 +21,9 @@ REPORT_CATEGORICALS = ("codigo_cierre", "tipo_incidente_c4", "incidente_c4", "ti
                        "alcaldia_catalogo", "dia_semana", "franja")
 
 
-def _one_row_total(df: DataFrame, name: str = "_total") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name), F.lit(1).alias("_k"))
-
-
 def _attach_total(small: DataFrame, df: DataFrame, name: str = "_total") -> DataFrame:
-    """Attach the row count of ``df`` (a one-row table) to ``small``."""
-    return (small.withColumn("_k", F.lit(1))
-            .join(F.broadcast(_one_row_total(df, name)), "_k").drop("_k"))
+    """Attach the row count of ``df`` to ``small``."""
+    return with_scalars(small, df.agg(F.count(F.lit(1)).alias(name)))
 
 
 def stack_strings(df: DataFrame, cols: Sequence[str], name: str = "column_name",
@@ -181,10 +176,10 @@ def duplicate_report(df: DataFrame, key: str = "folio") -> DataFrame:
     per task before the shuffle.
     """
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.sum("_c").alias("rows"), F.sum(F.col("_c") - 1).alias("repeated_rows"), F.lit(1).alias("_k"))
+        F.sum("_c").alias("rows"), F.sum(F.col("_c") - 1).alias("repeated_rows"))
     keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.sum(F.col("_c") - 1).alias("repeated_folios"), F.lit(1).alias("_k"))
-    return (rows.join(keys, "_k")
+        F.sum(F.col("_c") - 1).alias("repeated_folios"))
+    return (with_scalars(rows, keys)
             .select(F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
                     F.coalesce("repeated_folios", F.lit(0)).cast("bigint").alias("repeated_folios")))
@@ -201,8 +196,8 @@ def iqr_outliers(df: DataFrame, col: str = "tiempo_cierre_min", k: float = 1.5)
     q = (_quartiles_one(df, col).withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("fence", F.col("q3") + F.lit(k) * F.col("iqr")))
     counted = (with_scalars(df.where(F.col(col).isNotNull()).select(col), q.select("fence"))
-               .agg(F.count_if(F.col(col) > F.col("fence")).alias("outliers"), F.lit(1).alias("_k")))
-    return (q.withColumn("_k", F.lit(1)).join(counted, "_k", "left")
+               .agg(F.count_if(F.col(col) > F.col("fence")).alias("outliers")))
+    return (with_scalars(q, counted)
             .select("q1", "q3", "iqr", "fence", "n",
                     F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"),
                     (F.lit(100.0) * F.col("outliers") / F.col("n")).alias("pct")))
@@ -217,8 +212,8 @@ def box_stats(df: DataFrame, col: str = "tiempo_cierre_min", k: float = 1.5) ->
            .agg(F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
                 F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
                 F.count_if(v < F.col("_lo")).alias("fliers_low"),
-                F.count_if(v > F.col("_hi")).alias("fliers_high"), F.lit(1).alias("_k")))
-    return (q.withColumn("_k", F.lit(1)).join(agg, "_k")
+                F.count_if(v > F.col("_hi")).alias("fliers_high")))
+    return (with_scalars(q, agg)
             .select("q1", "median", "q3", "lower_whisker", "upper_whisker",
                     F.col("fliers_low").cast("bigint"), F.col("fliers_high").cast("bigint")))
 
@@ -240,15 +235,14 @@ def histogram(df: DataFrame, col: str = "hora", bins: int = 24) -> DataFrame:
     mean and median of all non-null values.
     """
     vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
-    rng = vals.agg(F.min("v").alias("_min"), F.max("v").alias("_max"), F.avg("v").alias("mean"),
-                   F.lit(1).alias("_k"))
-    med = exact_quantiles(vals, [], "v", [0.5], ["median"]).withColumn("_k", F.lit(1))
+    rng = vals.agg(F.min("v").alias("_min"), F.max("v").alias("_max"), F.avg("v").alias("mean"))
+    med = exact_quantiles(vals, [], "v", [0.5], ["median"])
     w = (F.col("_max") - F.col("_min")) / F.lit(bins)
     idx = F.when(w > 0, F.least(F.floor((F.col("v") - F.col("_min")) / w) + 1, F.lit(bins))) \
         .otherwise(F.lit(1))
     counts = (with_scalars(vals, rng.select("_min", "_max"))
               .groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
-    frame = (rng.join(med, "_k").select(
+    frame = (with_scalars(rng, med).select(
         "_min", "_max", "mean", "median", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")))
     return (frame.join(counts, "bin", "left")
             .select(F.col("bin").cast("int"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlab.functions.frames import with_scalars
 from incidentlab.ml.group_rate import fit_group_rate, fit_majority
 from incidentlab.operators import evaluation as ev
 from incidentlab.operators.sampling import sample_n
@@ -69,8 +70,7 @@ def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = model.transform(test)
     m = ev.classification_metrics(scored)
     a = ev.roc_auc(scored)
-    return (m.withColumn("_k", F.lit(1)).join(a.withColumn("_k", F.lit(1)), "_k")
-            .join(model.majority.withColumn("_k", F.lit(1)), "_k")
+    return (with_scalars(with_scalars(m, a), model.majority)
             .select(F.col("_major").cast("int").alias("majority"), "accuracy", "macro_f1",
                     "weighted_f1", "auc"))
 
