@@ -33,3 +33,15 @@ def test_working_table_partitions_by_year(spark, sf0001, tmp_path):
     assert back.where("anio = 2023").count() == cleaned.where("anio = 2023").count()
     plan = back.where("anio = 2023")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(anio" in plan
+
+
+def test_audited_cleaning_writes_the_cleaned_table(spark, sf0001, tmp_path):
+    from incidentlab.plans import profiling
+    out = str(tmp_path / "cleaned")
+    audit = {r["step"]: r["rows_after"] for r in profiling.clean_reports_audited(spark, sf0001, out).collect()}
+    written = spark.read.parquet(out)
+    cleaned = cleaned_reports(spark, sf0001)
+    assert sorted(written.columns) == sorted(cleaned.columns)
+    assert written.count() == cleaned.count() == audit["build_target"]
+    types = {f.name: f.dataType.simpleString() for f in written.schema.fields}
+    assert types["real"] == "tinyint" and types["anio"] == "int"
