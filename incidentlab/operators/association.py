@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlab.functions.distributions import chi2_sf
-from incidentlab.functions.frames import with_scalars
+from incidentlab.functions.frames import checkpointed, with_scalars
 from incidentlab.functions.ranking import average_rank
 
 
@@ -160,12 +160,17 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         base = df.select(*[F.col(c).cast("double").alias(c) for c in needed])
         for c in subset:
             base = base.where(F.col(c).isNotNull())
+        # All needed columns are ranked in one pass (grouped by column) and the
+        # small rank table is stored once; each column then looks its ranks up.
+        long = base.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in needed]))
+            .alias("kv")).select("kv.*")
+        ranks = checkpointed(average_rank(long, "value", ["column_name"]))
         rows = base
         for c in needed:
-            # Ranks come from the fixed base, so the plan grows linearly.
-            ranks = average_rank(base.select(F.col(c).alias("value")), "value").select(
+            lookup = ranks.where(F.col("column_name") == c).select(
                 F.col("value").alias(c), F.col("rank").alias(f"_r_{c}"))
-            rows = rows.join(ranks, c)
+            rows = rows.join(lookup, c)
         aggs = []
         for i, (a, b) in enumerate(pairs):
             ra, rb = F.col(f"_r_{a}"), F.col(f"_r_{b}")
