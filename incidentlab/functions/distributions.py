@@ -10,11 +10,17 @@ fraction otherwise.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions with the UDF, so Python workers need not
+# import the library (on a cluster it is often installed on the driver only).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EPS = 1e-15
 _MAX_ITER = 10_000
 
