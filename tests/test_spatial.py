@@ -155,3 +155,11 @@ def test_dbscan_on_reports_matches_sql_with_small_min_samples(spark, sf001):
     assert len({r.cluster for r in rows_got if r.cluster >= 0}) > 5
     ok, why = rows_match(rows_got, want)
     assert ok, why
+
+
+def test_k_distance_curve_positions_and_order(spark, sf0001):
+    from incidentlab.plans import spatial
+    rows = sorted(spatial.k_distance_curve(spark, sf0001, k=20).collect(), key=lambda r: r.position)
+    located = spatial._located(spark, sf0001).count()
+    assert [r.position for r in rows] == list(range(1, located + 1))
+    assert all(a.kdist <= b.kdist for a, b in zip(rows, rows[1:]))
