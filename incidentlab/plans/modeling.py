@@ -22,8 +22,8 @@ from incidentlab.operators import evaluation as ev
 from incidentlab.operators import sampling as smp
 from incidentlab.operators.cleaning import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from incidentlab.plans.common import REPORTS, REQUESTS, cleaned_reports, is_test_folio
-from incidentlab.plans.spatial import _fingerprint
 from incidentlab.session import work_dir
+from incidentlab.sources import storage
 from incidentlab.sources.reports import ROW_ID_COLS, scan_requests, table_path
 
 #: Forest settings of the analysis: 300 trees, unlimited depth, leaf 1, seed 42.
@@ -142,7 +142,7 @@ def _fold_fit(spark: SparkSession, tables_dir: str, split: str):
 
 
 def _tag(spark: SparkSession, tables_dir: str) -> str:
-    return _fingerprint(spark, table_path(tables_dir, REPORTS))
+    return storage.fingerprint(spark, table_path(tables_dir, REPORTS))
 
 
 def classifier_path(spark: SparkSession, tables_dir: str, settings: ml.ForestSettings = FOREST) -> str:

@@ -9,7 +9,6 @@ validating the hot spots does not recluster.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from incidentlab.operators import hotspots as hs
 from incidentlab.operators.sampling import sample_n
 from incidentlab.plans.common import REPORTS, cleaned_reports, gazetteer
 from incidentlab.session import work_dir
+from incidentlab.sources import storage
 from incidentlab.sources.reports import ROW_ID_COLS, table_path
 
 EPS = 150.0
@@ -77,16 +77,6 @@ def dense_share(spark: SparkSession, tables_dir: str, eps: float = EPS, k: int =
     ).withColumn("share", F.try_divide(F.col("dense").cast("double"), F.col("n")))
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of an input table: its files, sizes and modification times."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-             .select("path", "length", "modificationTime").orderBy("path").collect())
-    h = hashlib.sha1()
-    for f in files:
-        h.update(f"{f['path']}|{f['length']}|{f['modificationTime']}".encode())
-    return h.hexdigest()[:16]
-
-
 def dbscan_labels(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Every row with its cluster (rows need x, y, folio; -1 is noise)."""
     pts = sp.weighted_points(rows, extra=[F.min("folio").alias("key")])
@@ -102,7 +92,7 @@ def labelled_reports(spark: SparkSession, tables_dir: str, eps: float = EPS,
     alcaldia_catalogo, franja, the source row identity and cluster.
     """
     src = table_path(tables_dir, REPORTS)
-    tag = f"{LABELS_LAYOUT}-{_fingerprint(spark, src)}-{eps:g}-{min_samples}"
+    tag = f"{LABELS_LAYOUT}-{storage.fingerprint(spark, src)}-{eps:g}-{min_samples}"
     path = work_dir(spark, "dbscan", tag)
     done = os.path.join(path, "_SUCCESS")
     if not _exists(spark, done):

@@ -8,6 +8,7 @@ micro-batch) is idempotent.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -59,3 +60,13 @@ def read_stream(spark: SparkSession, schema, path: str, files_per_batch: int = 1
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of an input table: its files, sizes and modification times."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", "length", "modificationTime").orderBy("path").collect())
+    h = hashlib.sha1()
+    for f in files:
+        h.update(f"{f['path']}|{f['length']}|{f['modificationTime']}".encode())
+    return h.hexdigest()[:16]
