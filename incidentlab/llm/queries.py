@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from incidentlab.llm import token_store
+from incidentlab.llm import domain_ratio, language, near_duplicates, token_store
 from incidentlab.session import work_dir
 
 
@@ -20,8 +21,45 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_fold(folds: int) -> Column:
+    """Fold of a document: CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus's token ids to a new store and read back where each document lies."""
     path = work_dir(spark, "token_ids", uuid.uuid4().hex)
     token_store.write_token_store(table(spark, tables_dir, "documents"), tokenizer_file(), path)
     return token_store.token_digests(spark, path)
+
+
+def trusted_documents(documents: DataFrame, labels: DataFrame, rows: int = 20_000) -> DataFrame:
+    """``documents`` with ``trusted``: labelled good, at most ``rows`` of them.
+
+    The bound on the trusted rows keeps the list of their ids small enough to send to every task.
+    """
+    ids = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn("trusted", F.lit(True)))
+    return documents.join(F.broadcast(ids), "doc_id", "left")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base text statistics and the verdict of the trusted-text ratio for every document."""
+    docs = trusted_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return domain_ratio.score_documents(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "ratio")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three of four folds."""
+    docs = table(spark, tables_dir, "documents").withColumn("held_out", id_fold(4) == 2)
+    tree = language.fit_context_tree(language.training_texts(docs.where("NOT held_out")))
+    found = language.identify_languages(docs, tree)
+    return found.withColumn("held_out", id_fold(4) == 2).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
