@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.llm import domain_ratio, language, near_duplicates, token_store
+from incidentlab.llm import decontamination, domain_ratio, language, near_duplicates, source_mix, token_store
 from incidentlab.session import work_dir
 
 
@@ -63,3 +63,15 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix with weights 5, 2, 1 takes of every document."""
+    return source_mix.mix_sources(table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with other numbers or names."""
+    return decontamination.benchmark_matches(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

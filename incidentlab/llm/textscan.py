@@ -64,7 +64,11 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
 
 def words_of(texts: Texts) -> Words:
     """Spans of all words (runs without ASCII white space) of ``texts``."""
-    solid = ~_IS_SPACE[texts.data]
+    return runs_of(texts, ~_IS_SPACE[texts.data])
+
+
+def runs_of(texts: Texts, solid: np.ndarray) -> Words:
+    """Spans of the longest runs of bytes for which ``solid`` holds, text by text."""
     n = len(solid)
     if n == 0:
         none = np.zeros(0, np.int64)
@@ -127,3 +131,32 @@ def sums_by_text(values: np.ndarray, ptr: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros(1, values.dtype if values.dtype.kind == "f" else np.int64),
                             np.cumsum(values, dtype=None if values.dtype.kind == "f" else np.int64)])
     return total[ptr[1:]] - total[ptr[:-1]]
+
+
+class HashCache:
+    """Values of recently seen 64-bit keys in a table of fixed size.
+
+    Two keys with one slot replace each other, so the memory does not grow with
+    the vocabulary; a lost value is worked out again.
+    """
+
+    def __init__(self, size_bits: int = 20, dtype: type = np.int32):
+        self.mask = np.uint64((1 << size_bits) - 1)
+        self.keys = np.zeros(1 << size_bits, np.uint64)
+        self.values = np.zeros(1 << size_bits, dtype)
+
+    def look_up(self, keys: np.ndarray, compute) -> np.ndarray:
+        """Value of every key; ``compute(positions)`` gives those of new ones, each once."""
+        slot = (keys & self.mask).astype(np.int64)
+        out = self.values[slot]
+        missing = np.flatnonzero((self.keys[slot] != keys) | (keys == 0))
+        if len(missing):
+            new, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
+            values = np.asarray(compute(missing[first]), self.values.dtype)
+            out[missing] = values[back]
+            at = (new & self.mask).astype(np.int64)
+            self.keys[at], self.values[at] = new, values
+            # Keys that share a slot may have been written in any order; keep the pair consistent.
+            kept = self.keys[at] == new
+            self.values[at[kept]] = values[kept]
+        return out

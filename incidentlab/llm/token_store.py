@@ -28,7 +28,11 @@ from pyspark.sql import functions as F
 #: Tokens after which a segment is closed; a longer document is a segment of its own.
 SEGMENT_TOKENS = 1 << 20
 _RANK_BYTES = 64
-_CACHE_PIECES = 300_000
+_CACHE_PIECES = 1_000_000
+_PUNCTUATION = ".,;:!?"
+#: Byte-level vocabularies write printable bytes as themselves and the others, in order, from code point 256.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 _LEVELS = pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())]))
 _SEGMENT = pa.schema([("shard", pa.int32()), ("base", pa.int64()), ("n_tokens", pa.int64()),
@@ -105,11 +109,38 @@ class TextEncoder:
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.end = array("I", [end_id]).tobytes()
         self.spaced: dict[str, bytes | None] = {}
+        self.tails: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a space and a word of Latin letters, which is one unit of the vocabulary's merges."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize("\u0120" + word)]).tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add the ids of new pieces, each with the space before it."""
+        known, others = self.spaced, []
+        for piece in pieces:
+            word = piece.rstrip(_PUNCTUATION)
+            if word.isalpha() and max(word) < "\u0250":
+                ids = known.get(word) or self._word(word)
+                known[word] = ids
+                if len(word) < len(piece):
+                    tail = piece[len(word):]
+                    if tail not in self.tails:
+                        self.tails[tail] = self._ids([tail])[0]
+                    known[piece] = ids + self.tails[tail]
+            # A piece that is empty or has white space at an end may belong to a longer run of it.
+            elif not piece or piece[0].isspace() or piece[-1].isspace() or any(s in piece for s in self.special):
+                known[piece] = None
+            else:
+                others.append(piece)
+        known.update(zip(others, self._ids([" " + p for p in others])))
+
     def _careful(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self._ids([text])[0]
@@ -123,14 +154,9 @@ class TextEncoder:
         pieces = [t.split(" ") for t in texts]
         heads = self._ids([p[0] for p in pieces])
         if len(self.spaced) > _CACHE_PIECES:
-            self.spaced = {}
+            self.spaced, self.tails = {}, {}
         known = self.spaced
-        new = list(set().union(*pieces).difference(known))
-        # A piece that is empty or has white space at an end may belong to a longer run of it.
-        plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()
-                 and not any(s in p for s in self.special)]
-        known.update(dict.fromkeys(new))
-        known.update(zip(plain, self._ids([" " + p for p in plain])))
+        self._learn(list(set().union(*pieces).difference(known)))
         out = []
         for text, parts, head in zip(texts, pieces, heads):
             try:
