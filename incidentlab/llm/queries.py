@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.llm import decontamination, domain_ratio, language, near_duplicates, source_mix, token_store
+from incidentlab.llm import (decontamination, domain_ratio, language, near_duplicates, rule_ensemble, source_mix,
+                             token_counts, token_store, toxicity)
 from incidentlab.session import work_dir
 
 
@@ -75,3 +76,30 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, also with other numbers or names."""
     return decontamination.benchmark_matches(
         table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def learn_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a corpus, learned from four of five folds of its labels."""
+    return toxicity.fit_toxicity(*toxicity.labelled_texts(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels").where(id_fold(5) != 0)))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    scored = toxicity.score_toxicity(table(spark, tables_dir, "documents"), learn_toxicity(spark, tables_dir))
+    return scored.select("doc_id", (id_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "hits")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four of five folds of the labels."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    scored = rule_ensemble.score_quality(docs, rule_ensemble.fit_rules(docs, labels.where(id_fold(5) != 0)))
+    return scored.select("doc_id", (id_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    vocabulary = token_counts.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return token_counts.document_token_counts(table(spark, tables_dir, "documents"), vocabulary)
