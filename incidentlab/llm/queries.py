@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.llm import (decontamination, domain_ratio, language, near_duplicates, rule_ensemble, source_mix,
-                             token_counts, token_store, toxicity)
+from incidentlab.llm import (backoff_scores, decontamination, domain_ratio, language, near_duplicates,
+                             rule_ensemble, source_mix, token_counts, token_store, toxicity)
 from incidentlab.session import work_dir
 
 
@@ -103,3 +103,8 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     vocabulary = token_counts.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     return token_counts.document_token_counts(table(spark, tables_dir, "documents"), vocabulary)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document under the word pairs of the whole corpus."""
+    return backoff_scores.backoff_scores(table(spark, tables_dir, "documents"))
