@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -96,6 +97,39 @@ class StemAutomaton:
         return self.read(word)[0]
 
 
+class _WordTable(NamedTuple):
+    """Sorted words and the number of contexts before each, so any prefix is a range."""
+    words: list[str]
+    before: np.ndarray
+
+    def _range(self, prefix: str) -> tuple[int, int]:
+        return bisect_left(self.words, prefix), bisect_left(self.words, prefix + "\U0010ffff")
+
+    def total(self, prefix: str) -> int:
+        """Contexts of all words that start with ``prefix``."""
+        first, last = self._range(prefix)
+        return int(self.before[last] - self.before[first])
+
+    def longer(self, prefix: str) -> list[str]:
+        """The prefixes of these words with one letter more."""
+        first, last = self._range(prefix)
+        return sorted({w[:len(prefix) + 1] for w in self.words[first:last] if len(w) > len(prefix)})
+
+
+def _word_table(texts: list[str], labels: list[int], label: int) -> _WordTable:
+    """Words of the texts with ``label``, counted once for each different word before them."""
+    ids: dict[str, int] = {"": 0}
+    pairs = [np.zeros(0, np.int64)]
+    for text, own in zip(texts, labels):
+        if own == label:
+            words = np.array([0, *(ids.setdefault(w, len(ids)) for w in _WORD.findall(text.lower()))])
+            pairs.append(np.unique(words[:-1] << 32 | words[1:]))
+    contexts = np.bincount(np.unique(np.concatenate(pairs)) & 0xFFFFFFFF, minlength=len(ids))
+    words = sorted(ids)
+    counts = contexts[[ids[w] for w in words]]
+    return _WordTable(words, np.concatenate([[0], np.cumsum(counts)]))
+
+
 def learn_stems(texts: list[str], toxic: list[int], min_share: float = 0.01, max_clean: float = 0.05,
                 fuzzy_from: int = 5) -> dict[str, bool]:
     """Stems of four letters or more that mark toxic texts, and whether misspellings count.
@@ -107,39 +141,26 @@ def learn_stems(texts: list[str], toxic: list[int], min_share: float = 0.01, max
     stems from ``fuzzy_from`` letters on that clean words do not come close to.
     """
     min_contexts = max(4, min_share * sum(toxic))
-    seen: list[set[tuple[str, str]]] = [set(), set()]
-    for text, label in zip(texts, toxic):
-        words = _WORD.findall(text.lower())
-        seen[label].update(zip(["", *words], words))
-    bad, clean = (Counter(w for _, w in seen[k]) for k in (1, 0))
-    share = max(1, len(seen[1])) / max(1, len(seen[0]))
-    prefixes: list[Counter] = [Counter(), Counter()]
-    followers: dict[str, set[str]] = defaultdict(set)
-    starts = {w[:4] for w, n in bad.items() if len(w) >= 4}
-    for side, counts in enumerate((clean, bad)):
-        for word, n in counts.items():
-            if word[:4] in starts:
-                for end in range(4, len(word) + 1):
-                    prefixes[side][word[:end]] += n
-                    if side and end > 4:
-                        followers[word[:end - 1]].add(word[:end])
-    stems, queue = [], sorted(starts)
+    clean, bad = _word_table(texts, toxic, 0), _word_table(texts, toxic, 1)
+    share = max(1, bad.total("")) / max(1, clean.total(""))
+    stems, queue = [], sorted({w[:4] for w in bad.words if len(w) >= 4})
     while queue:
         stem = queue.pop()
-        n = prefixes[1][stem]
+        n = bad.total(stem)
         if n < min_contexts:
             continue
-        longest = max(followers[stem], key=lambda p: prefixes[1][p], default=None)
-        if longest and prefixes[1][longest] >= 0.9 * n:
+        longer = bad.longer(stem)
+        longest = max(longer, key=bad.total, default=None)
+        if longest and bad.total(longest) >= 0.9 * n:
             queue.append(longest)
-        elif prefixes[0][stem] * share <= max_clean * n:
+        elif clean.total(stem) * share <= max_clean * n:
             stems.append(stem)
         else:
-            queue.extend(followers[stem])
+            queue.extend(longer)
     automaton, near = StemAutomaton({s: len(s) >= fuzzy_from for s in stems}), Counter()
-    for word, n in clean.items():
+    for word, n in zip(clean.words, np.diff(clean.before).tolist()):
         near[automaton.read(word)[1]] += n
-    return {s: len(s) >= fuzzy_from and near[s] * share <= max_clean * prefixes[1][s] for s in sorted(stems)}
+    return {s: len(s) >= fuzzy_from and near[s] * share <= max_clean * bad.total(s) for s in sorted(stems)}
 
 
 class ToxicityModel(NamedTuple):
