@@ -127,11 +127,14 @@ def score_documents(docs: DataFrame, trusted: str = "trusted", buckets: int = 1
     n_dup_lines (lines with a word that equal an earlier one), n_repeat_words
     (words in five-word windows found twice or more), base_failed, ratio (mean
     log-likelihood ratio; null without a word) and kept.  The threshold is the
-    ratio that a share ``trusted_kept`` of the trusted rows which pass the base
-    rules reaches; without such rows only the base rules decide.  Null and empty
+    ratio that a share ``trusted_kept`` of the trusted rows reaches, among those
+    that are not counted and pass the base rules; without such rows only the base rules decide.  Null and empty
     texts have no words and fail; repeated rows count each time.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(log_ratios(feature_counts(docs, trusted, buckets)))
+    # One half of the trusted rows is counted, the other sets the threshold as new text would.
+    judge = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
+    docs = docs.select("doc_id", "text", (F.col(trusted) & ~judge).alias("_counted"), (F.col(trusted) & judge).alias("trusted"))
+    weights = docs.sparkSession.sparkContext.broadcast(log_ratios(feature_counts(docs, "_counted", buckets)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +156,7 @@ def score_documents(docs: DataFrame, trusted: str = "trusted", buckets: int = 1
                 names=["doc_id", "trusted", *_STATS, "ratio"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", F.col(trusted).cast("boolean"), F.col("text").cast("string")).mapInArrow(
+    scored = docs.select("doc_id", "trusted", F.col("text").cast("string")).mapInArrow(
         scan, f"doc_id {kind}, trusted boolean, {', '.join(f'{n} bigint' for n in _STATS)}, ratio double")
     scored = checkpointed(scored.withColumn(
         "base_failed", (F.col("n_words") < limits.min_words)

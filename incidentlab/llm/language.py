@@ -66,10 +66,12 @@ def fit_context_tree(texts: dict[str, list[str]], min_count: int = 100) -> Conte
     """Freeze the statistics of sample texts by language.
 
     A context is a node of the tree if some language has it ``min_count``
-    times and its shorter context is a node.
+    times and its shorter context is a node.  Without texts there is no language.
     """
     languages = sorted(texts)
     k = SYMBOLS
+    if not languages:
+        return ContextTree([], np.zeros(k * k, np.int32), np.zeros(k, np.int32), np.zeros((k, 0), np.float32))
     grams = []
     for language in languages:
         raw = [t.encode() for t in texts[language]]
