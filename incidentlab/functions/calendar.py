@@ -33,9 +33,14 @@ def day_band(hour: Column, bands=DAY_BANDS) -> Column:
 
 
 def parse_time(text: Column, formats=TIME_FORMATS) -> Column:
-    """Parse text in exactly one of ``formats`` to a timestamp without zone; else null."""
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    """Parse text in exactly one of ``formats`` to a timestamp without zone; else null.
+
+    The text is read as UTC and rebuilt from its distance to 1970, so the
+    session's zone and its clock changes have no part in it.
+    """
+    parsed = F.coalesce(*[F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(fmt + " X")) for fmt in formats])
+    seconds = (F.unix_micros(parsed) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def calendar_features(df, ts: str = "fecha_creacion", bands=DAY_BANDS):

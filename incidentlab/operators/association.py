@@ -47,7 +47,7 @@ def rate_by_group(df: DataFrame, by: str, label: str = "real", rank_by: str = "n
     # One row per distinct group value: a window over the grouped table only.
     return rows.select(
         by, F.row_number().over(w).cast("int").alias("rank"), "n", F.col("real").cast("bigint"),
-        F.bround(F.lit(100.0) * rate, 1).alias("pct_real"),
+        F.bround(F.lit(100.0) * F.col("real") / F.col("n"), 1).alias("pct_real"),
         F.bround(F.lit(100.0) * F.col("n") / F.col("_total"), 2).alias("pct_volume"),
         F.bround(F.lit(100.0) * F.col("_real") / F.col("_total"), 1).alias("global_pct_real"))
 

@@ -78,8 +78,9 @@ def cluster_shape(labelled: DataFrame, min_elongation: float = 3.0,
     proj = (rows.join(mom.select("cluster", "theta"), "cluster")
             .withColumn("_p", F.col("x") * F.cos("theta") + F.col("y") * F.sin("theta"))
             .groupBy("cluster").agg((F.max("_p") - F.min("_p")).alias("length_m")))
-    elong = F.when(F.col("l2") > 0, F.sqrt(F.col("l1") / F.col("l2")))
-    flat = F.coalesce(F.col("l2") == 0, F.lit(False))
+    # A minor variance this small next to the major one is rounding error of points on a line.
+    flat = F.coalesce(F.col("l2") <= 1e-9 * F.col("l1"), F.lit(False))
+    elong = F.when(~flat & (F.col("l2") > 0), F.sqrt(F.col("l1") / F.col("l2")))
     long_enough = F.col("length_m") >= min_length
     corridor = (F.coalesce(elong >= min_elongation, F.lit(False)) | flat) & long_enough
     return (mom.join(proj, "cluster")

@@ -187,8 +187,9 @@ def duplicate_report(df: DataFrame, key: str = "folio") -> DataFrame:
 
 def _quartiles_one(df: DataFrame, col: str) -> DataFrame:
     long = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("value"))
-    return exact_quantiles(long, [], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
-                           with_count="n")
+    q = exact_quantiles(long, [], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], with_count="n")
+    # Always one row, also for a column without values.
+    return q.agg(*[F.max(c).alias(c) for c in ("q1", "median", "q3")], F.coalesce(F.max("n"), F.lit(0)).alias("n"))
 
 
 def iqr_outliers(df: DataFrame, col: str = "tiempo_cierre_min", k: float = 1.5) -> DataFrame:
@@ -200,7 +201,7 @@ def iqr_outliers(df: DataFrame, col: str = "tiempo_cierre_min", k: float = 1.5)
     return (with_scalars(q, counted)
             .select("q1", "q3", "iqr", "fence", "n",
                     F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"),
-                    (F.lit(100.0) * F.col("outliers") / F.col("n")).alias("pct")))
+                    F.try_divide(F.lit(100.0) * F.col("outliers"), F.col("n")).alias("pct")))
 
 
 def box_stats(df: DataFrame, col: str = "tiempo_cierre_min", k: float = 1.5) -> DataFrame:

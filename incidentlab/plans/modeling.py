@@ -123,8 +123,7 @@ def grid_search(spark: SparkSession, tables_dir: str, settings: ml.ForestSetting
     The best setting is refitted on all training rows and saved.
     """
     train, _ = _holdout(spark, tables_dir, with_row_id=True)
-    rows = ml.grid_search(_tuning_frame(train), GRID, settings,
-                          fit=_fold_fit(spark, tables_dir, "holdout-cv"))
+    rows = ml.grid_search(_tuning_frame(train), GRID, settings)
     best = rows[0]
     model = stored_forest(spark, tables_dir, "holdout", train,
                           ml.replace(settings, max_depth=best["max_depth"], min_leaf=best["min_leaf"]))
@@ -135,12 +134,6 @@ def grid_search(spark: SparkSession, tables_dir: str, settings: ml.ForestSetting
         "max_depth int, min_leaf int, mean_macro_f1 double, std_macro_f1 double, rank int")
 
 
-def _fold_fit(spark: SparkSession, tables_dir: str, split: str):
-    def fit(train, settings, fold):
-        return stored_forest(spark, tables_dir, f"{split}-fold{fold}", train, settings)
-    return fit
-
-
 def _tag(spark: SparkSession, tables_dir: str) -> str:
     return storage.fingerprint(spark, table_path(tables_dir, REPORTS))
 
@@ -165,8 +158,7 @@ def train_report_classifier(spark: SparkSession, tables_dir: str,
     split = smp.stratified_split(cleaned, "real", ROW_ID_COLS, 0.2, 42).cache()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    rows = ml.grid_search(_tuning_frame(train), GRID, settings,
-                          fit=_fold_fit(spark, tables_dir, "stratified-cv"))
+    rows = ml.grid_search(_tuning_frame(train), GRID, settings)
     best = rows[0]
     model = stored_forest(spark, tables_dir, "stratified", train,
                           ml.replace(settings, max_depth=best["max_depth"], min_leaf=best["min_leaf"]))
@@ -253,7 +245,9 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
 
 def score_new_requests(spark: SparkSession, tables_dir: str,
                        settings: ml.ForestSettings = FOREST) -> DataFrame:
-    """Score every scoring request with the saved classifier (reloaded, not retrained)."""
+    """Score every scoring request with the saved classifier and store the scored table."""
     model = load_classifier(spark, tables_dir, settings)
     requests = scan_requests(spark, table_path(tables_dir, REQUESTS))
-    return score_requests(model, requests)
+    path = work_dir(spark, "scored_requests_batch", _tag(spark, tables_dir), ml.settings_tag(settings))
+    score_requests(model, requests).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

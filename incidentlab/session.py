@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,8 +69,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def input_tag(path: str) -> str:
-    """A short stable tag for an input folder, used to key derived outputs."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    """A short stable tag for an input folder, used to key derived outputs.
+
+    Paths with a scheme stand for themselves; local ones count from the root.
+    """
+    whole = path if re.match(r"[A-Za-z][\w+.-]*:/", path) else os.path.abspath(path)
+    return hashlib.sha1(whole.encode()).hexdigest()[:12]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -62,9 +62,9 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("franja", T.StringType()),
 ])
 
-#: Columns that identify where a row was read from; used as a stable,
-#: partitioning-independent row identity by the sampling operators.
-ROW_ID_COLS = ("_src_file", "_src_row")
+#: Two hashes of a row's content: an identity for the sampling operators that
+#: depends neither on partitioning nor on the files that hold the table.
+ROW_ID_COLS = ("_row_hash", "_row_check")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -105,18 +105,18 @@ def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 def _scan(spark: SparkSession, path: str, schema: T.StructType,
           with_row_id: bool) -> DataFrame:
     raw = spark.read.parquet(path)
-    cols = typed_columns(raw, schema)
-    if with_row_id:
-        cols += [F.col("_metadata.file_path").alias(ROW_ID_COLS[0]),
-                 F.col("_metadata.row_index").alias(ROW_ID_COLS[1])]
-    return raw.select(*cols)
+    rows = raw.select(*typed_columns(raw, schema))
+    if not with_row_id:
+        return rows
+    content = [x for c in rows.columns for x in (F.col(c).isNull(), F.col(c))]
+    return rows.select("*", *[F.xxhash64(F.lit(i), *content).alias(name) for i, name in enumerate(ROW_ID_COLS)])
 
 
 def scan_reports(spark: SparkSession, path: str, with_row_id: bool = False) -> DataFrame:
     """Read a report table with its declared 17-column schema.
 
-    With ``with_row_id`` two extra columns give each row its source file
-    and position, a row identity that does not depend on partitioning.
+    With ``with_row_id`` two extra columns hold hashes of each row's content,
+    an identity that equal rows share.
     """
     return _scan(spark, path, REPORT_SCHEMA, with_row_id)
 

@@ -152,3 +152,47 @@ def test_auc_ties_count_half(spark):
     assert ev.roc_auc(df).first()["auc"] == pytest.approx(2.5 / 4)
     curve = ev.roc_curve(df).orderBy("position").collect()
     assert [(r["fpr"], r["tpr"]) for r in curve] == [(0.0, 0.0), (0.5, 0.5), (0.5, 1.0), (1.0, 1.0)]
+
+
+def test_rates_round_the_exact_percentage(spark):
+    from incidentlab.operators.association import rate_by_group
+    rows = spark.createDataFrame([("A", int(i < 46)) for i in range(160)], "channel string, real int")
+    found = rate_by_group(rows, "channel", "real").first()
+    assert found["pct_real"] == found["global_pct_real"] == 28.8
+
+
+def test_samples_do_not_depend_on_the_files(spark, sf001, tmp_path):
+    from incidentlab.operators import sampling
+    from incidentlab.plans.common import cleaned_reports
+    from incidentlab.sources.reports import ROW_ID_COLS
+    spark.read.parquet(f"{sf001}/incident_reports.parquet").repartition(5).write.parquet(
+        str(tmp_path / "incident_reports.parquet"))
+    one, other = (cleaned_reports(spark, d, with_row_id=True) for d in (sf001, str(tmp_path)))
+
+    def rows(df):
+        return sorted(map(str, df.drop(*ROW_ID_COLS).collect()))
+
+    assert rows(sampling.sample_n(one, 500, ROW_ID_COLS)) == rows(sampling.sample_n(other, 500, ROW_ID_COLS))
+    for pick in (sampling.stratified_split, sampling.stratified_folds):
+        assert rows(pick(one, "real", ROW_ID_COLS)) == rows(pick(other, "real", ROW_ID_COLS))
+    assert rows(sampling.stratified_subsample(one, "real", ROW_ID_COLS, 700)) == rows(
+        sampling.stratified_subsample(other, "real", ROW_ID_COLS, 700))
+
+
+def test_times_ignore_the_session_zone(spark):
+    from incidentlab.functions.calendar import parse_time
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        times = spark.createDataFrame([("2022-04-03 02:30:00",), ("03/04/2022 02:30",), ("soon",), (None,)], "t string")
+        found = [r[0] and str(r[0]) for r in times.select(parse_time(times["t"])).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == ["2022-04-03 02:30:00", "2022-04-03 02:30:00", None, None]
+
+
+def test_outliers_of_an_empty_column_are_one_row(spark):
+    from incidentlab.operators.profile import box_stats, iqr_outliers
+    empty = spark.createDataFrame([(None,)], "tiempo_cierre_min double")
+    assert iqr_outliers(empty).first()["n"] == 0 and iqr_outliers(empty).count() == 1
+    assert box_stats(empty).count() == 1

@@ -31,11 +31,11 @@ def test_sampling_ignores_partitioning(spark, sf001):
     df = cleaned_reports(spark, sf001, with_row_id=True)
     shuffled = df.repartition(7, F.rand(3))
     key = ["folio", *ROW_ID_COLS]
-    a = {tuple(r) for r in smp.sample_n(df, 500, ROW_ID_COLS).select(*key).collect()}
-    b = {tuple(r) for r in smp.sample_n(shuffled, 500, ROW_ID_COLS).select(*key).collect()}
+    a = sorted(tuple(r) for r in smp.sample_n(df, 500, ROW_ID_COLS).select(*key).collect())
+    b = sorted(tuple(r) for r in smp.sample_n(shuffled, 500, ROW_ID_COLS).select(*key).collect())
     assert a == b and len(a) == 500
-    s1 = {tuple(r) for r in smp.stratified_split(df, "real", ROW_ID_COLS).select(*key, "split").collect()}
-    s2 = {tuple(r) for r in smp.stratified_split(shuffled, "real", ROW_ID_COLS).select(*key, "split").collect()}
+    s1 = sorted(tuple(r) for r in smp.stratified_split(df, "real", ROW_ID_COLS).select(*key, "split").collect())
+    s2 = sorted(tuple(r) for r in smp.stratified_split(shuffled, "real", ROW_ID_COLS).select(*key, "split").collect())
     assert s1 == s2
 
 
