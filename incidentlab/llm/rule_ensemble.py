@@ -76,13 +76,15 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", rows:
               depth: int = 3, penalty: float = 0.001, seed: int = 42) -> RuleModel:
     """Learn rules and weights from at most ``rows`` labelled documents.
 
-    Rows are picked by a hash of their id.  With one class or none, the model
+    Rows are picked by a hash of their id; columns of ``docs`` other than doc_id
+    and text are ignored, also one named ``label``.  With one class or none, the model
     has no rules and scores that class's share (0.5 without labels).
     """
     picked = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = checkpointed(with_statistics(docs.join(F.broadcast(picked), "doc_id"), ["label"]))
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    sample = checkpointed(with_statistics(texts, ["label"]))
     classes = {r["label"] for r in sample.select("label").distinct().collect()}
     if len(classes) < 2:
         return RuleModel({0.0: -5.0, 1.0: 5.0}.get(next(iter(classes), None), 0.0), [])

@@ -242,6 +242,8 @@ def test_rule_ensemble_separates_junk(spark, docs, nothing):
     scored = rule_ensemble.score_quality(table, model).where("doc_id >= 200").collect()
     assert model.rules and all((r["score"] > 0.5) == (r["doc_id"] % 3 > 0) for r in scored)
     assert all(0 <= r["score"] <= 1 for r in rule_ensemble.score_quality(docs, model).collect())
+    clashing = table.selectExpr("doc_id", "text", "'x' AS label")
+    assert rule_ensemble.fit_rules(clashing, table.where("doc_id < 200"), trees=5).rules
     unlabelled = rule_ensemble.fit_rules(table.select("doc_id", "text"), table.where("doc_id < 0"))
     assert rule_ensemble.score_quality(nothing, unlabelled).count() == 0
 
