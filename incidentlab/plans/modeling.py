@@ -10,13 +10,13 @@ scoring jobs without retraining.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlab.ml import features as fe
 from incidentlab.ml import models as ml
+from incidentlab.ml.forest import ForestModel
 from incidentlab.ml.group_rate import fit_majority
 from incidentlab.operators import evaluation as ev
 from incidentlab.operators import sampling as smp
@@ -34,7 +34,7 @@ TUNING_ROWS = 80_000
 
 
 def stored_forest(spark: SparkSession, tables_dir: str, split: str, train: DataFrame,
-                  settings: ml.ForestSettings, extra_numeric=()) -> PipelineModel:
+                  settings: ml.ForestSettings, extra_numeric=(), allow_leakage: bool = False) -> ForestModel:
     """Fit a forest once per input, split and settings; later calls reload it.
 
     Fitted models live below the session's working folder, keyed by the
@@ -44,9 +44,9 @@ def stored_forest(spark: SparkSession, tables_dir: str, split: str, train: DataF
     path = work_dir(spark, "models", "fitted", _tag(spark, tables_dir), split,
                     ml.settings_tag(settings, extra_numeric))
     if ml.model_exists(spark, path):
-        return PipelineModel.load(path)
-    model = ml.fit_forest(train, settings, extra_numeric)
-    ml.save_model(model, path)
+        return ForestModel.load(spark, path)
+    model = ml.fit_forest(train, settings, extra_numeric, allow_leakage)
+    model.save(path)
     return model
 
 
@@ -127,11 +127,18 @@ def grid_search(spark: SparkSession, tables_dir: str, settings: ml.ForestSetting
     best = rows[0]
     model = stored_forest(spark, tables_dir, "holdout", train,
                           ml.replace(settings, max_depth=best["max_depth"], min_leaf=best["min_leaf"]))
-    ml.save_model(model, output_path or work_dir(spark, "models", "grid_best", _tag(spark, tables_dir),
+    model.save(output_path or work_dir(spark, "models", "grid_best", _tag(spark, tables_dir),
                                                  ml.settings_tag(settings)))
-    return spark.createDataFrame(
+    ranking = _ranking_path(spark, tables_dir, settings)
+    spark.createDataFrame(
         [(r["max_depth"], r["min_leaf"], float(r["mean"]), float(r["std"]), r["rank"]) for r in rows],
-        "max_depth int, min_leaf int, mean_macro_f1 double, std_macro_f1 double, rank int")
+        "max_depth int, min_leaf int, mean_macro_f1 double, std_macro_f1 double, rank int"
+    ).coalesce(1).write.mode("overwrite").parquet(ranking)
+    return spark.read.parquet(ranking)
+
+
+def _ranking_path(spark: SparkSession, tables_dir: str, settings: ml.ForestSettings) -> str:
+    return work_dir(spark, "models", "grid_ranking", _tag(spark, tables_dir), ml.settings_tag(settings))
 
 
 def _tag(spark: SparkSession, tables_dir: str) -> str:
@@ -163,7 +170,7 @@ def train_report_classifier(spark: SparkSession, tables_dir: str,
     model = stored_forest(spark, tables_dir, "stratified", train,
                           ml.replace(settings, max_depth=best["max_depth"], min_leaf=best["min_leaf"]))
     path = model_path or classifier_path(spark, tables_dir, settings)
-    ml.save_model(model, path)
+    model.save(path)
     baseline = fit_majority(train).transform(test)
     forest = ml.score(model, test)
     metrics = (ml.test_metrics(baseline).select(F.lit("baseline").alias("model"), "*")
@@ -174,21 +181,30 @@ def train_report_classifier(spark: SparkSession, tables_dir: str,
 
 
 def load_classifier(spark: SparkSession, tables_dir: str,
-                    settings: ml.ForestSettings = FOREST) -> PipelineModel:
+                    settings: ml.ForestSettings = FOREST) -> ForestModel:
     """The saved classifier of this input; trained and saved first if absent."""
     path = classifier_path(spark, tables_dir, settings)
     if not ml.model_exists(spark, path):
         train_report_classifier(spark, tables_dir, settings)
-    return PipelineModel.load(path)
+    return ForestModel.load(spark, path)
+
+
+def tuned_settings(spark: SparkSession, tables_dir: str, settings: ml.ForestSettings = FOREST) -> ml.ForestSettings:
+    """The best settings that a grid search stored for this input, else depth 20 and leaf 1."""
+    path = _ranking_path(spark, tables_dir, settings)
+    depth, leaf = 20, 1
+    if ml.path_exists(spark, f"{path}/_SUCCESS"):
+        depth, leaf = spark.read.parquet(path).where("rank = 1").select("max_depth", "min_leaf").first()
+    return ml.replace(settings, max_depth=depth, min_leaf=leaf)
 
 
-def leakage_experiment(spark: SparkSession, tables_dir: str,
-                       settings: ml.ForestSettings = ml.replace(FOREST, max_depth=20, min_leaf=1)) -> DataFrame:
-    """Forest macro F1 without and with minutes to close (median-imputed)."""
+def leakage_experiment(spark: SparkSession, tables_dir: str, settings: ml.ForestSettings | None = None) -> DataFrame:
+    """Forest macro F1 without and with minutes to close (median-imputed), on the tuned settings by default."""
+    settings = settings or tuned_settings(spark, tables_dir)
     train, test = _holdout(spark, tables_dir)
     base = ml.macro_f1(ml.score(stored_forest(spark, tables_dir, "holdout", train, settings), test))
     leak = ml.macro_f1(ml.score(stored_forest(spark, tables_dir, "holdout", train, settings,
-                                              ("tiempo_cierre_min",)), test))
+                                              ("tiempo_cierre_min",), allow_leakage=True), test))
     return spark.createDataFrame([(float(base), float(leak), float(leak - base))],
                                  "macro_f1_base double, macro_f1_leak double, jump double")
 
@@ -202,9 +218,9 @@ def compact_model_check(spark: SparkSession, tables_dir: str, settings: ml.Fores
     f_full = ml.macro_f1(ml.score(full, test))
     f_compact = ml.macro_f1(ml.score(compact, test))
     path = work_dir(spark, "models", "compact", _tag(spark, tables_dir), ml.settings_tag(settings))
-    ml.save_model(compact, path)
+    compact.save(path)
     size_mb = ml.stored_size(spark, path) / 1e6
-    nodes = int(compact.stages[-1].totalNumNodes)
+    nodes = compact.node_count
     delta = abs(f_full - f_compact)
     return spark.createDataFrame(
         [(float(f_full), float(f_compact), float(delta), nodes, float(size_mb),
@@ -218,8 +234,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str,
     """Save the classifier, report its size, reload it and compare holdout scores."""
     model = load_classifier(spark, tables_dir, settings)
     path = work_dir(spark, "models", "roundtrip", _tag(spark, tables_dir), ml.settings_tag(settings))
-    ml.save_model(model, path)
-    reloaded = PipelineModel.load(path)
+    model.save(path)
+    reloaded = ForestModel.load(spark, path)
     _, test = _holdout(spark, tables_dir)
     keyed = test.withColumn("_row", F.monotonically_increasing_id()).cache()
     a = ml.score(model, keyed).select("_row", F.col("score").alias("s1"), F.col("prediction").alias("p1"))
@@ -234,7 +250,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str,
                                  "size_bytes bigint, rows_scored bigint, identical boolean")
 
 
-def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+def score_requests(model: ForestModel, requests: DataFrame) -> DataFrame:
     """p_real (3 decimals), predicted class and its text label for each request."""
     scored = ml.score(model, requests)
     return scored.select(

@@ -9,12 +9,10 @@ out-of-order requests need no watermark, because nothing is aggregated.
 
 from __future__ import annotations
 
-
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentlab.plans.common import REQUESTS
+from incidentlab.ml.forest import ForestModel
 from incidentlab.ml.models import ForestSettings, settings_tag
 from incidentlab.plans.modeling import FOREST, load_classifier, score_requests
 from incidentlab.session import input_tag, work_dir
@@ -22,7 +20,7 @@ from incidentlab.sources import storage
 from incidentlab.sources.reports import REQUEST_SCHEMA, table_path
 
 
-def start_scoring(spark: SparkSession, model: PipelineModel, source_path: str, sink: str,
+def start_scoring(spark: SparkSession, model: ForestModel, source_path: str, sink: str,
                   files_per_batch: int = 1, available_now: bool = True):
     stream = storage.read_stream(spark, REQUEST_SCHEMA, source_path, files_per_batch)
     writer = (score_requests(model, stream).writeStream.format("parquet")

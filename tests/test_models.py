@@ -50,7 +50,7 @@ def test_leakage_inflates_the_score(spark, sf001):
 def test_compact_model_is_smaller(spark, sf001):
     row = modeling.compact_model_check(spark, sf001, ml.ForestSettings(trees=8)).first()
     full = modeling.stored_forest(spark, sf001, "holdout", None, ml.ForestSettings(trees=8))
-    assert row["nodes_compact"] < full.stages[-1].totalNumNodes
+    assert row["nodes_compact"] < full.node_count
     assert row["size_mb"] > 0
     assert row["accepted"] == (row["delta"] < 0.01 and row["size_mb"] < 95)
 
