@@ -141,6 +141,23 @@ def cluster_rate_band(labelled: DataFrame, min_n: int = 200) -> DataFrame:
                       F.col("above").cast("bigint"), F.col("below").cast("bigint"), "global_pct")
 
 
+def cluster_trend(labelled: DataFrame) -> DataFrame:
+    """Reports and % real of every cluster in every month that has labelled rows.
+
+    Months without a report of the cluster have n = 0 and no rate.
+    """
+    months = labelled.agg(F.collect_set(F.struct("anio", "mes")).alias("_months"))  # one entry per calendar month
+    clustered = labelled.where(F.col("cluster") >= 0)
+    every = (with_scalars(clustered.select("cluster").distinct(), months)
+             .select("cluster", F.inline("_months")))
+    counts = clustered.groupBy("cluster", "anio", "mes").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("real").cast("bigint")).alias("real"))
+    return (every.join(counts, ["cluster", "anio", "mes"], "left")
+            .select(F.col("cluster").cast("bigint"), "anio", "mes", F.coalesce("n", F.lit(0)).alias("n"),
+                    F.coalesce("real", F.lit(0)).alias("real"))
+            .withColumn("pct_real", F.try_divide(F.lit(100.0) * F.col("real"), F.col("n"))))
+
+
 def dense_vs_noise_rate(labelled: DataFrame) -> DataFrame:
     """n and % real inside clusters and among noise rows."""
     lab = labelled.where(F.col("cluster").isNotNull())

@@ -30,7 +30,7 @@ def queries() -> dict:
         q[name] = getattr(_s, name)
     for name in ("project_to_metres", "unproject", "radius_neighbours", "k_distance_curve",
                  "dense_share", "dbscan", "cluster_overview", "cluster_profile", "cluster_shape",
-                 "name_clusters", "silhouette", "cluster_rate_band", "dense_vs_noise_rate",
+                 "name_clusters", "silhouette", "cluster_rate_band", "cluster_trend", "dense_vs_noise_rate",
                  "hotspot_points"):
         q[name] = getattr(_g, name)
     for name in ("impute_mode", "impute_median", "one_hot", "standardize", "balanced_weights",

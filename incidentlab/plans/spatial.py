@@ -29,7 +29,7 @@ EPS = 150.0
 MIN_SAMPLES = 200
 K = 200
 #: Layout of the materialised labelled table; part of its storage key.
-LABELS_LAYOUT = "v2"
+LABELS_LAYOUT = "v3"
 
 
 def _located(spark: SparkSession, tables_dir: str, with_row_id: bool = False) -> DataFrame:
@@ -88,7 +88,7 @@ def labelled_reports(spark: SparkSession, tables_dir: str, eps: float = EPS,
                      min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Cleaned located reports with their DBSCAN cluster, materialised once.
 
-    Columns: folio, latitud, longitud, x, y, real, incidente_c4,
+    Columns: folio, anio, mes, latitud, longitud, x, y, real, incidente_c4,
     alcaldia_catalogo, franja, the source row identity and cluster.
     """
     src = table_path(tables_dir, REPORTS)
@@ -97,7 +97,7 @@ def labelled_reports(spark: SparkSession, tables_dir: str, eps: float = EPS,
     done = os.path.join(path, "_SUCCESS")
     if not _exists(spark, done):
         rows = _located(spark, tables_dir, with_row_id=True).select(
-            "folio", "latitud", "longitud", "x", "y", "real", "incidente_c4",
+            "folio", "anio", "mes", "latitud", "longitud", "x", "y", "real", "incidente_c4",
             "alcaldia_catalogo", "franja", *ROW_ID_COLS)
         dbscan_labels(rows, eps, min_samples).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -153,6 +153,11 @@ def cluster_rate_band(spark: SparkSession, tables_dir: str, min_n: int = 200) ->
     return hs.cluster_rate_band(labelled_reports(spark, tables_dir), min_n)
 
 
+def cluster_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly reports and % real of every hot spot, to see whether it is growing."""
+    return hs.cluster_trend(labelled_reports(spark, tables_dir))
+
+
 def dense_vs_noise_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """% real inside hot spots against % real in noise."""
     return hs.dense_vs_noise_rate(labelled_reports(spark, tables_dir))
