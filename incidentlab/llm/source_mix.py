@@ -1,14 +1,14 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
 The words of each source, its documents in shuffled order, form a stream that
-is cut into blocks of equal size.  The mix is a sequence of slots of one block.
-Slot k has the golden-ratio point frac(k * phi), which falls into one source's
-interval of the cumulative target shares; the points fill all intervals evenly
-from the first slot on.  The rank of a slot among those of its source names the
-block it takes, starting over when the source is used up.
-
-Everything is DataFrame work.  The number of slots is fixed, so blocks grow
-with the corpus and the schedule does not.
+starts over at its end.  The mix is a sequence of slots.  Slot k has the
+golden-ratio point frac(k * phi), which falls into one source's interval; the
+points fill all intervals evenly from the first slot on.  The slots of a source
+take its stream in order, in blocks of equal size that add up to its target.
+
+Intervals are as long as the targets, but none is shorter than a few slots: a
+small source has smaller blocks, not fewer words.  Everything is DataFrame work,
+and the schedule grows with the number of sources, not with the corpus.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlab.functions.frames import checkpointed, with_scalars
+from incidentlab.functions.frames import checkpointed
 from incidentlab.functions.ranking import running_total
 
 _GOLDEN = 0.6180339887498949
-_CELLS = 1024
+#: Slots that the interval of the smallest source is long; two are enough for a point to fall into it.
+_LEAST_SLOTS = 16
 #: Top bits of the shuffling hash that divide a source's documents for running totals.
 _ORDER_BITS = 10
 
@@ -60,34 +61,35 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_r
             .select("stream", "source_size", "target"))
 
 
-def block_schedule(targets: DataFrame, slots: int = 1 << 18, max_repeats: int = 3) -> DataFrame:
-    """slot, stream, block and block_words: which block of which source each slot takes.
+def block_schedule(targets: DataFrame, slots: int = 1 << 18) -> DataFrame:
+    """slot, stream, start and words: the block of its source's repeated stream that each slot takes.
 
-    There are ``slots`` slots, or one per word in a smaller corpus.  A slot
-    beyond the last allowed pass over its source stays out of the schedule.
+    There are about ``slots`` slots, or one per word in a smaller corpus, and a
+    few more for each small source.  The words of a source's slots add up to
+    its target, rounded to whole words.
     """
-    spark = targets.sparkSession
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("n")).first()["n"]
-    block_words = max(1, -(-total // slots))
-    before = Window.orderBy("stream").rowsBetween(Window.unboundedPreceding, -1)
-    shares = (targets.withColumn("_from", F.coalesce(F.sum("target").over(before), F.lit(0.0)) / float(max(total, 1)))
-              .withColumn("_to", F.col("_from") + F.col("target") / float(max(total, 1)))
-              .where("_to > _from")
-              .withColumn("_blocks", F.ceil(F.col("source_size") / block_words))
-              # Slots meet the few sources in their cell of the unit interval, however many sources there are.
-              .withColumn("_cell", F.explode(F.sequence(F.floor(F.col("_from") * _CELLS),
-                                                        F.floor(F.col("_to") * _CELLS)))))
-    point = F.col("slot") * F.lit(_GOLDEN)
-    points = (spark.range(-(-total // block_words)).withColumnRenamed("id", "slot")
-              .withColumn("_point", point - F.floor(point))
-              .withColumn("_cell", F.floor(F.col("_point") * _CELLS)))
-    placed = (points.join(shares, "_cell").where("_point >= _from AND _point < _to")
-              .select("slot", "stream", "_blocks", F.lit(1).alias("_one")))
+    shares = (targets.select("stream", F.round("target").cast("long").alias("_planned"))
+              .where("_planned > 0")
+              .withColumn("_slots", F.greatest(F.lit(_LEAST_SLOTS), F.ceil(
+                  F.col("_planned") * (min(slots, total) / max(total, 1))))))
+    length = shares.agg(F.coalesce(F.sum("_slots"), F.lit(0)).alias("n")).first()["n"]
+    up_to = Window.orderBy("stream").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Slots meet the two or three sources in their cell, however many sources there are.
+    shares = (shares.withColumn("_to", F.sum("_slots").over(up_to)).withColumn("_from", F.col("_to") - F.col("_slots"))
+              .withColumn("_cell", F.explode(F.sequence(F.floor(F.col("_from") / _LEAST_SLOTS),
+                                                        F.floor(F.col("_to") / _LEAST_SLOTS)))))
+    turns = F.col("slot") * F.lit(_GOLDEN)
+    points = (targets.sparkSession.range(length).withColumnRenamed("id", "slot")
+              .withColumn("_point", (turns - F.floor(turns)) * length)
+              .withColumn("_cell", F.floor(F.col("_point") / _LEAST_SLOTS)))
+    placed = checkpointed(points.join(shares, "_cell").where("_point >= _from AND _point < _to")
+                          .select("slot", "stream", "_planned", F.lit(1).alias("_one")))
     ranked = running_total(placed, "slot", "_one", ["stream"], out="_rank",
                            bucket_expr=F.floor(F.col("slot") / 4096))
-    return (ranked.where(F.col("_rank") <= F.col("_blocks") * max_repeats)
-            .select("slot", "stream", ((F.col("_rank") - 1) % F.col("_blocks")).alias("block"),
-                    F.lit(block_words).cast("long").alias("block_words")))
+    return (ranked.join(placed.groupBy("stream").agg(F.count(F.lit(1)).alias("_count")), "stream")
+            .withColumn("start", F.expr("(_rank - 1) * _planned div _count"))
+            .select("slot", "stream", "start", F.expr("_rank * _planned div _count - start").alias("words")))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3,
@@ -100,24 +102,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repea
     """
     sizes = checkpointed(word_sizes(docs, seed))
     targets = checkpointed(source_targets(sizes, weights, max_repeats))
-    schedule = block_schedule(targets, slots, max_repeats)
-    uses = checkpointed(schedule.groupBy("stream", "block", "block_words").agg(F.count(F.lit(1)).alias("uses")))
+    # Blocks follow each other, so a source's slots take whole passes over its stream and then its first words.
+    scheduled = block_schedule(targets, slots).groupBy("stream").agg(F.sum("words").alias("_words"))
+    passes = checkpointed(targets.join(scheduled, "stream", "left").select(
+        *targets.columns, F.expr("coalesce(_words div nullif(source_size, 0), 0)").alias("_passes"),
+        F.expr("coalesce(_words % nullif(source_size, 0), 0)").alias("_rest")))
     placed = running_total(sizes, "order", "size", ["stream"], out="_end", tiebreak=["doc_id", "size"],
                            bucket_expr=F.shiftright("order", 64 - _ORDER_BITS))
-    placed = checkpointed(placed.withColumn("_start", F.col("_end") - F.col("size")))
-    width = uses.agg(F.coalesce(F.max("block_words"), F.lit(1)).alias("_width"))
-    cut = (with_scalars(placed.where("size > 0"), width)
-           .withColumn("block", F.explode(F.sequence(F.floor(F.col("_start") / F.col("_width")),
-                                                     F.floor((F.col("_end") - 1) / F.col("_width")))))
-           .withColumn("_words", F.least("_end", (F.col("block") + 1) * F.col("_width"))
-                       - F.greatest("_start", F.col("block") * F.col("_width"))))
-    taken = (cut.join(uses, ["stream", "block"]).groupBy("stream", "_start")
-             .agg(F.sum(F.col("_words") * F.col("uses")).alias("taken")))
-    return (placed.withColumn("_at", F.when(F.col("size") > 0, F.col("_start")))
-            .join(taken.withColumnRenamed("_start", "_at"), ["stream", "_at"], "left")
-            .join(targets, "stream")
-            .select("doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+    started = F.greatest(F.lit(0), F.least("_end", "_rest") - (F.col("_end") - F.col("size")))
+    return placed.join(passes, "stream").select(
+        "doc_id", "source", "size", "source_size", "target",
+        (F.col("_passes") * F.col("size") + started).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

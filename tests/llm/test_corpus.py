@@ -162,6 +162,28 @@ def test_mix_reaches_targets(spark, docs, nothing):
     assert source_mix.mix_sources(nothing).count() == 0
 
 
+@pytest.mark.parametrize("slots", [16, 1 << 18])
+def test_small_sources_reach_their_targets(spark, slots):
+    rows = [(i, "w " * 500, "large") for i in range(400)] + [(1000 + i, "w " * 7, f"small{i % 3}") for i in range(9)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = source_mix.mix_sources(table, slots=slots).collect()
+    assert all(r["taken"] == 21 for r in found if r["source"] != "large")
+    assert sum(r["taken"] for r in found) == sum(r["size"] for r in found)
+
+
+def test_every_part_of_the_schedule_is_near_the_targets(spark):
+    targets = spark.createDataFrame([("0a", 100_000, 60_000.0), ("0b", 20_000, 59_970.0), ("0c", 10, 30.0)],
+                                    "stream string, source_size bigint, target double")
+    slots = sorted(source_mix.block_schedule(targets, slots=1000).collect())
+    for end in [*range(100, len(slots), 100), len(slots)]:
+        taken = Counter()
+        for r in slots[:end]:
+            assert r["start"] == taken[r["stream"]]
+            taken[r["stream"]] += r["words"]
+        assert abs(taken["0a"] - 60_000 * end / len(slots)) < 400 and taken["0c"] > 30 * end / len(slots) - 6
+    assert taken == {"0a": 60_000, "0b": 59_970, "0c": 30}
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("0a", 10), ("0b", 1000), ("0c", 1000)], "stream string, size bigint")
     found = {r["stream"]: r["target"] for r in source_mix.source_targets(sizes).collect()}
