@@ -133,13 +133,16 @@ def score_documents(docs: DataFrame, trusted: str = "trusted", buckets: int = 1
     """
     # One half of the trusted rows is counted, the other sets the threshold as new text would.
     judge = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    docs = docs.select("doc_id", "text", (F.col(trusted) & ~judge).alias("_counted"), (F.col(trusted) & judge).alias("trusted"))
-    weights = docs.sparkSession.sparkContext.broadcast(log_ratios(feature_counts(docs, "_counted", buckets)))
+    # Where the flag comes from a join by doc_id, only the texts that need it are shuffled: those of the first half.
+    counted = (docs.where(~judge).select("text", F.col(trusted).cast("boolean").alias("_counted"))
+               .unionAll(docs.where(judge).select("text", F.lit(False).alias("_counted"))))
+    judges = docs.where(judge & F.col(trusted)).select("doc_id").distinct()
+    weights = docs.sparkSession.sparkContext.broadcast(log_ratios(feature_counts(counted, "_counted", buckets)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: dict[str, list[np.ndarray]] = {name: [] for name in (*_STATS, "ratio")}
-            for texts in slices(batch.column(2)):
+            for texts in slices(batch.column(1)):
                 words = words_of(texts)
                 hashes = span_hashes(texts.data, words.start, words.end)
                 for name, value in text_statistics(texts, words, hashes).items():
@@ -152,16 +155,16 @@ def score_documents(docs: DataFrame, trusted: str = "trusted", buckets: int = 1
                        for n in _STATS]
             ratio = np.concatenate(parts["ratio"]) if parts["ratio"] else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *columns, pa.array(ratio, mask=np.isnan(ratio))],
-                names=["doc_id", "trusted", *_STATS, "ratio"])
+                [batch.column(0), *columns, pa.array(ratio, mask=np.isnan(ratio))],
+                names=["doc_id", *_STATS, "ratio"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "trusted", F.col("text").cast("string")).mapInArrow(
-        scan, f"doc_id {kind}, trusted boolean, {', '.join(f'{n} bigint' for n in _STATS)}, ratio double")
+    scored = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
+        scan, f"doc_id {kind}, {', '.join(f'{n} bigint' for n in _STATS)}, ratio double")
     scored = checkpointed(scored.withColumn(
         "base_failed", (F.col("n_words") < limits.min_words)
         | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))))
-    threshold = (scored.where("trusted AND NOT base_failed")
+    threshold = (scored.where("NOT base_failed").join(judges, "doc_id", "left_semi")
                  .agg(F.percentile_approx("ratio", 1 - trusted_kept, 100_000)).first()[0])
     passes = F.lit(True) if threshold is None else F.col("ratio") >= threshold
-    return scored.drop("trusted").withColumn("kept", ~F.col("base_failed") & passes)
+    return scored.withColumn("kept", ~F.col("base_failed") & passes)

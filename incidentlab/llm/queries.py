@@ -34,14 +34,14 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_store.token_digests(spark, path)
 
 
-def trusted_documents(documents: DataFrame, labels: DataFrame, rows: int = 20_000) -> DataFrame:
-    """``documents`` with ``trusted``: labelled good, at most ``rows`` of them.
+def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` with ``trusted``: true for all that are labelled good, else null.
 
-    The bound on the trusted rows keeps the list of their ids small enough to send to every task.
+    The ids grow with the corpus, so they are shuffled at every size and never sent to every task.
     """
     ids = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn("trusted", F.lit(True)))
-    return documents.join(F.broadcast(ids), "doc_id", "left")
+           .withColumn("trusted", F.lit(True)))
+    return documents.join(ids.hint("shuffle_hash"), "doc_id", "left")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

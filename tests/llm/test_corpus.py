@@ -11,8 +11,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from incidentlab.llm import (backoff_scores, decontamination, domain_ratio, language, near_duplicates, rule_ensemble,
-                             source_mix, token_counts, token_store, toxicity)
+from incidentlab.llm import (backoff_scores, decontamination, domain_ratio, language, near_duplicates, queries,
+                             rule_ensemble, source_mix, token_counts, token_store, toxicity)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, fingerprint int"
 
@@ -144,6 +144,12 @@ def test_junk_falls_below_trusted_text(spark):
     assert not any(kept[d[0]] for d in bad) and sum(kept[d[0]] for d in good) > 170
 
 
+def test_all_good_documents_are_trusted(spark):
+    labels = spark.range(30_000).selectExpr("id AS doc_id", "CAST(id % 10 > 0 AS INT) AS quality")
+    found = queries.trusted_documents(spark.range(40_000).selectExpr("id AS doc_id"), labels.union(labels))
+    assert found.count() == 40_000 and found.where("trusted").count() == 27_000
+
+
 def test_mix_reaches_targets(spark, docs, nothing):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 300), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(400)]
