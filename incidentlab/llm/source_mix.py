@@ -13,12 +13,14 @@ and the schedule grows with the number of sources, not with the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlab.functions.frames import checkpointed
 from incidentlab.functions.ranking import running_total
 
+#: Characters between words, as in a character class.
+_BLANK = r"\x20\x09-\x0D"
 _GOLDEN = 0.6180339887498949
 #: Slots that the interval of the smallest source is long; two are enough for a point to fall into it.
 _LEAST_SLOTS = 16
@@ -26,13 +28,16 @@ _LEAST_SLOTS = 16
 _ORDER_BITS = 10
 
 
+def word_count(text: Column) -> Column:
+    """Words of ``text``; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[^{_BLANK}]+")), F.lit(0)).cast("long")
+
+
 def word_sizes(docs: DataFrame, seed: int = 42) -> DataFrame:
     """doc_id, source, size (words of the text; null: 0), stream (source as a key that sorts null last), order."""
     source = F.col("source").cast("string")
     return docs.select(
-        "doc_id", source.alias("source"),
-        F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-        .cast("long").alias("size"),
+        "doc_id", source.alias("source"), word_count(F.col("text").cast("string")).alias("size"),
         F.when(source.isNull(), "1").otherwise(F.concat(F.lit("0"), source)).alias("stream"),
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), F.xxhash64("text")).alias("order"))
 
@@ -115,16 +120,29 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repea
         (F.col("_passes") * F.col("size") + started).cast("long").alias("taken"))
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """``text`` up to the end of its ``n``-th word and the blanks after it."""
+    words = F.split(text, rf"(?<=[{_BLANK}])(?=[^{_BLANK}])")
+    leading = F.when(text.rlike(rf"^[{_BLANK}]"), 1).otherwise(0)
+    return F.array_join(F.slice(words, F.lit(1), (n + leading).cast("int")), "")
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as rows of ``docs``: each row as many times as its words are taken.
 
-    Only the documents at a source's last block are taken in part; they are
-    rounded to whole copies.  Rows with one doc_id are taken equally often, and
-    rows without words are left out.
+    The document at which a source's last block ends is taken in part: its last
+    copy has only the first words of the text, and all other columns as they
+    are.  Rows with one doc_id are taken equally often, and rows without words
+    are left out.
     """
     plan = (mix_sources(docs, **options).groupBy("doc_id").agg(
         F.sum("taken").alias("taken"), F.sum("size").alias("size")).where("taken > 0")
-        .select(F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")))
+        .select(F.col("doc_id").alias("_id"), F.expr("taken div size").alias("_whole"),
+                F.expr("taken % size / size").alias("_part")))
+    text = docs["text"].cast("string")
+    part = first_words(text, F.greatest(F.lit(1), F.round(F.col("_part") * word_count(text))))
+    copies = F.col("_whole") + F.when(F.col("_part") > 0, 1).otherwise(0)
     return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+            .select(*[F.when(F.col("_copy") > F.col("_whole"), part).otherwise(text).alias(c) if c == "text"
+                      else docs[c] for c in docs.columns]))

@@ -177,6 +177,17 @@ def test_small_sources_reach_their_targets(spark, slots):
     assert sum(r["taken"] for r in found) == sum(r["size"] for r in found)
 
 
+def test_long_document_is_taken_in_part(spark):
+    rows = [(1, " \n" + "one  two\n" * 500, "a"), (2, "w " * 1000, "b"), (3, "w " * 1000, "c")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    planned = {r["doc_id"]: r["taken"] for r in source_mix.mix_sources(table).collect()}
+    found = Counter()
+    for r in source_mix.mixed_documents(table).collect():
+        assert rows[r["doc_id"] - 1][1].startswith(r["text"])
+        found[r["doc_id"]] += len(r["text"].split())
+    assert found == planned and planned[3] == 375
+
+
 def test_every_part_of_the_schedule_is_near_the_targets(spark):
     targets = spark.createDataFrame([("0a", 100_000, 60_000.0), ("0b", 20_000, 59_970.0), ("0c", 10, 30.0)],
                                     "stream string, source_size bigint, target double")
