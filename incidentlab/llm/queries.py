@@ -106,5 +106,5 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stupid-backoff score of every document under the word pairs of the whole corpus."""
-    return backoff_scores.backoff_scores(table(spark, tables_dir, "documents"))
+    """Stupid-backoff score of every document under the words, pairs and triples of the whole corpus."""
+    return backoff_scores.backoff_scores(table(spark, tables_dir, "documents"), order=3)

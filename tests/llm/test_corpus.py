@@ -330,3 +330,12 @@ def test_backoff_scores_equal_plain_counting(docs, nothing, order):
     found = backoff_scores.backoff_scores(docs, order=order, block_bytes=4000).collect()
     assert Counter((r["doc_id"], r["n_words"], round(r["log_score"], 3)) for r in found) == expected
     assert backoff_scores.backoff_scores(nothing).count() == 0
+
+
+def test_language_model_uses_two_words_of_context(spark, tmp_path):
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r["log_score"] for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    # After "a b", "c" is known; after "x b", "d" always follows.
+    assert math.isclose(found[2], math.log(0.4 ** 2 * 2 / 15) + math.log(0.4 * 2 / 2) + math.log(2 / 2))
