@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.llm import (backoff_scores, decontamination, domain_ratio, language, near_duplicates,
-                             rule_ensemble, source_mix, token_counts, token_store, toxicity)
+from incidentlab.llm import (backoff_scores, collocations, decontamination, domain_ratio, language, near_duplicates,
+                             page_text, rule_ensemble, source_mix, token_counts, token_store, toxicity)
 from incidentlab.session import work_dir
 
 
@@ -108,3 +108,13 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stupid-backoff score of every document under the words, pairs and triples of the whole corpus."""
     return backoff_scores.backoff_scores(table(spark, tables_dir, "documents"), order=3)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page, without what its site puts around it."""
+    return page_text.main_text(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of two or three words in every language."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
