@@ -5,35 +5,83 @@ words, padded with nulls at the end of its piece of text.  The counts of all
 shorter phrases are sums over these windows, because a phrase is the beginning
 of exactly the windows that open with it: Spark's ROLLUP adds them up.  No
 phrase length is ever expanded from the text on its own.
+
+Tasks count their windows in large blocks before anything is shuffled.  Windows are
+then dealt by their first two words, so what is too rare to matter is folded
+together where it lies, and the windows are shuffled only once.
 """
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlab.functions.frames import checkpointed
+from incidentlab.llm.textscan import Texts, runs_of, slices
+
+#: Windows counted together before they leave a task.
+BLOCK_WINDOWS = 1_000_000
+_ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
+_IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def _spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The byte spans as texts; they must be in ascending order and apart."""
+    bounds = np.column_stack([start, end]).ravel().astype(np.int32)
+    pieces = pa.StringArray.from_buffers(max(0, len(bounds) - 1), pa.py_buffer(bounds), pa.py_buffer(data))
+    return pieces.take(pa.array(np.arange(0, len(pieces), 2)))
+
+
+def lead_windows(texts: Texts, langs: pa.Array) -> pa.Table:
+    """lang and the words a, b, c of the window that each word of ``texts`` opens."""
+    data = _LOWER[texts.data]
+    words = runs_of(texts, _IN_WORD[data])
+    text = np.repeat(np.arange(texts.count), np.diff(words.ptr))
+    piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int64)[words.start] + text  # never falls, and rises between pieces
+    a = _spans(data, words.start, words.end)
+
+    def ahead(k: int) -> pa.Array:
+        here = np.zeros(len(a), bool)
+        here[:len(a) - k] = piece[k:] == piece[:-k]
+        at = np.minimum(np.arange(len(a)) + k, len(a) - 1)
+        return a.take(pa.array(at, mask=~here))
 
-#: Characters that end a piece of text, and those that part words within one.
-PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
-_FOLDED = string.ascii_uppercase + PIECE_ENDS + "\t"
-_FOLDED_TO = string.ascii_lowercase + "\n" * len(PIECE_ENDS) + " "
+    return pa.table({"lang": langs.take(pa.array(texts.first + text)), "a": a, "b": ahead(1), "c": ahead(2)})
 
 
-def word_windows(docs: DataFrame) -> DataFrame:
-    """lang and the three words a, b, c of the window that each word of the texts opens.
+def counted_windows(docs: DataFrame) -> DataFrame:
+    """opening ("a b lang"; b may be empty), c and f: how often each window occurs, by blocks of text.
 
-    b and c are null where the piece ends.  A-Z count as a-z.  A null text has no
-    words; a null lang is ``und``.
+    A-Z count as a-z.  A null text has no words; a null lang is ``und``.
     """
-    pieces = docs.select(
-        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-        F.explode(F.split(F.translate(F.col("text").cast("string"), _FOLDED, _FOLDED_TO), "\n", -1)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", " ", -1), "").alias("w"))
-    return words.select("lang", F.inline(F.arrays_zip(
-        F.col("w").alias("a"), F.slice("w", 2, F.size("w")).alias("b"), F.slice("w", 3, F.size("w")).alias("c"))))
+    def count(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        found = pa.concat_tables(tables).group_by(["lang", "a", "b", "c"], use_threads=False).aggregate([([], "count_all")])
+        tables.clear()
+        opening = pc.binary_join_element_wise(found["a"], pc.fill_null(found["b"], ""), found["lang"], " ")
+        # In order, neighbouring rows look alike and compress better.
+        yield from (pa.table({"opening": opening, "c": found["c"], "f": found["count_all"]})
+                    .sort_by("opening").to_batches(max_chunksize=100_000))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            for texts in slices(batch.column(1)):
+                held.append(lead_windows(texts, batch.column(0)))
+                if sum(map(len, held)) >= BLOCK_WINDOWS:
+                    yield from count(held)
+                    held = []
+        if held:
+            yield from count(held)
+
+    return (docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("string"))
+            .mapInArrow(scan, "opening string, c string, f bigint"))
 
 
 def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
@@ -41,19 +89,21 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
 
     Shorter phrases have null in b or c; the row without any word holds the language's number of words.
     """
-    # One text key per window (words hold no space) is counted in two thirds of the time of four columns.
-    padded = [F.coalesce(c, F.lit("")) for c in ("a", "b", "c")]
-    counted = (word_windows(docs).select(F.concat_ws(" ", *padded, "lang").alias("key"))
-               .groupBy("key").agg(F.count(F.lit(1)).alias("f"))
-               .select(F.split("key", " ", 4).alias("k"), "f"))
-    # Rare third words only matter for the sum of their pair, so each pair keeps one row for all of them.
-    third = F.when(F.col("f") >= min_count, F.col("k")[2]).otherwise(F.lit(""))
-    sums = (counted.select(F.col("k")[3].alias("lang"), F.col("k")[0].alias("a"), F.col("k")[1].alias("b"),
-                           third.alias("c"), "f")
-            .rollup("lang", "a", "b", "c").agg(F.sum("f").alias("f"), F.grouping_id().alias("left_out")))
-    # Sums that end in padding are parts of the sum one level up.
-    padding = F.coalesce(F.col("b") == "", F.lit(False)) | F.coalesce(F.col("c") == "", F.lit(False))
-    return (sums.where((F.col("left_out") < 15) & ~padding & ((F.col("f") >= min_count) | (F.col("left_out") == 7)))
+    # Dealt by their opening, windows and pairs are summed where they lie.  An empty c stands for any third word.
+    thirds = F.explode(F.array_compact(F.array(F.lit(""), F.col("c")))).alias("c")
+    summed = (counted_windows(docs).repartition("opening").select("opening", "f", thirds)
+              .groupBy("opening", "c").agg(F.sum("f").alias("f")))
+    # Of pairs that are too rare only the sum for their first word matters: an empty b stands for them all.
+    enough, part = F.col("f") >= min_count, F.split("opening", " ", 3)
+    folded = summed.where(enough | (F.col("c") == "")).select(
+        part[2].alias("lang"), part[0].alias("a"), F.when(enough, part[1]).otherwise("").alias("b"), "c",
+        F.when(F.col("c") == "", F.col("f")).alias("any"), F.when(F.col("c") != "", F.col("f")).alias("own"))
+    sums = folded.rollup("lang", "a", "b", "c").agg(
+        F.sum("any").alias("any"), F.sum("own").alias("own"), F.grouping_id().alias("left_out"))
+    f = F.when(F.col("left_out") == 0, F.col("own")).otherwise(F.col("any"))
+    stand_in = F.coalesce(F.col("b") == "", F.lit(False)) | F.coalesce(F.col("c") == "", F.lit(False))
+    return (sums.select("lang", "a", "b", "c", f.alias("f"), "left_out")
+            .where((F.col("left_out") < 15) & ~stand_in & ((F.col("f") >= min_count) | (F.col("left_out") == 7)))
             .drop("left_out"))
 
 
