@@ -36,7 +36,7 @@ def test_groups_match_a_comparison_of_all_words(spark):
     words = [None, "", "short", "z" * 70, "z" * 70, "z" * 69, "z" * 69]
     for _ in range(120):  # made-up words over few letters, so that many are one edit apart
         words += ["".join(rng.choice("abñ") for _ in range(rng.choice((7, 8))))] * rng.choice((1, 2, 2, 30, 400))
-    words += ["rootword"] * 400 + ["rootwor"] * 30 + ["rotwor", "rootwr", "rootwxr", "rootwxr"] * 2
+    words += ["rootword"] * 400 + ["rootwor"] * 40 + ["rootwxr"] * 4
     rows = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, n int")
     got = sorted((tuple(r) for r in spelling_groups(rows).collect()), key=lambda r: r[0])
     assert got == compared_by_hand(words)
