@@ -158,6 +158,22 @@ def cluster_trend(labelled: DataFrame) -> DataFrame:
             .withColumn("pct_real", F.try_divide(F.lit(100.0) * F.col("real"), F.col("n"))))
 
 
+def place_in_clusters(requests: DataFrame, placed: DataFrame, labelled: DataFrame, key: str) -> DataFrame:
+    """Each request with its cluster and whether reports there are real less often than overall.
+
+    ``placed`` has x, y and cluster of the points that lie in one.  A request outside
+    all clusters has cluster -1, one without coordinates has none.
+    """
+    overall = labelled.where(F.col("cluster").isNotNull()).agg(
+        (F.lit(100.0) * F.avg(F.col("real").cast("double"))).alias("overall_pct"))
+    rates = with_scalars(cluster_stats(labelled).select("cluster", "n", "pct_real"), overall)
+    located = F.col("x").isNotNull() & F.col("y").isNotNull()
+    return (requests.select(key, "x", "y").join(placed, ["x", "y"], "left")
+            .withColumn("cluster", F.when(located, F.coalesce("cluster", F.lit(-1)))).join(rates, "cluster", "left")
+            .select(key, F.col("cluster").cast("bigint"), F.col("n").cast("bigint"), "pct_real",
+                    (F.col("pct_real") < F.col("overall_pct")).alias("below_global")))
+
+
 def dense_vs_noise_rate(labelled: DataFrame) -> DataFrame:
     """n and % real inside clusters and among noise rows."""
     lab = labelled.where(F.col("cluster").isNotNull())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from incidentlab.plans import evaluation as _e
 from incidentlab.plans import profiling as _p
 from incidentlab.plans import sampling as _s
+from incidentlab.plans import incidents as _n
 from incidentlab.plans import ingest as _i
 from incidentlab.plans import modeling as _m
 from incidentlab.plans import spatial as _g
@@ -31,12 +32,13 @@ def queries() -> dict:
     for name in ("project_to_metres", "unproject", "radius_neighbours", "k_distance_curve",
                  "dense_share", "dbscan", "cluster_overview", "cluster_profile", "cluster_shape",
                  "name_clusters", "silhouette", "cluster_rate_band", "cluster_trend", "dense_vs_noise_rate",
-                 "hotspot_points"):
+                 "hotspot_points", "requests_in_hotspots"):
         q[name] = getattr(_g, name)
     for name in ("impute_mode", "impute_median", "one_hot", "standardize", "balanced_weights",
                  "encode_features", "random_forest", "mlp", "grid_search", "train_report_classifier",
                  "leakage_experiment", "compact_model_check", "model_roundtrip", "score_new_requests"):
         q[name] = getattr(_m, name)
+    q["link_duplicate_reports"] = _n.link_duplicate_reports
     q["majority_baseline"] = _e.majority_baseline
     q["ingest_intake_feed"] = _i.ingest_intake_feed
     q["stream_intake_upsert"] = _si.stream_intake_upsert

@@ -20,16 +20,16 @@ from incidentlab.functions.ranking import running_total
 from incidentlab.operators import spatial as sp
 from incidentlab.operators import hotspots as hs
 from incidentlab.operators.sampling import sample_n
-from incidentlab.plans.common import REPORTS, cleaned_reports, gazetteer
+from incidentlab.plans.common import REPORTS, REQUESTS, cleaned_reports, gazetteer
 from incidentlab.session import work_dir
 from incidentlab.sources import storage
-from incidentlab.sources.reports import ROW_ID_COLS, table_path
+from incidentlab.sources.reports import ROW_ID_COLS, scan_requests, table_path
 
 EPS = 150.0
 MIN_SAMPLES = 200
 K = 200
 #: Layout of the materialised labelled table; part of its storage key.
-LABELS_LAYOUT = "v3"
+LABELS_LAYOUT = "v4"
 
 
 def _located(spark: SparkSession, tables_dir: str, with_row_id: bool = False) -> DataFrame:
@@ -78,10 +78,10 @@ def dense_share(spark: SparkSession, tables_dir: str, eps: float = EPS, k: int =
 
 
 def dbscan_labels(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
-    """Every row with its cluster (rows need x, y, folio; -1 is noise)."""
+    """Every row with its cluster (-1 is noise) and whether it is a core row (rows need x, y, folio)."""
     pts = sp.weighted_points(rows, extra=[F.min("folio").alias("key")])
     labels = sp.dbscan_points(pts, eps, min_samples, key="key")
-    return rows.join(labels.select("x", "y", "cluster"), ["x", "y"])
+    return rows.join(labels.select("x", "y", "cluster", "core"), ["x", "y"])
 
 
 def labelled_reports(spark: SparkSession, tables_dir: str, eps: float = EPS,
@@ -89,7 +89,7 @@ def labelled_reports(spark: SparkSession, tables_dir: str, eps: float = EPS,
     """Cleaned located reports with their DBSCAN cluster, materialised once.
 
     Columns: folio, anio, mes, latitud, longitud, x, y, real, incidente_c4,
-    alcaldia_catalogo, franja, the source row identity and cluster.
+    alcaldia_catalogo, franja, the source row identity, cluster and core.
     """
     src = table_path(tables_dir, REPORTS)
     tag = f"{LABELS_LAYOUT}-{storage.fingerprint(spark, src)}-{eps:g}-{min_samples}"
@@ -110,6 +110,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def hotspot_index(spark: SparkSession, tables_dir: str, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """The core points of all hot spots, stored once so that new points can be placed at any time."""
+    labelled = labelled_reports(spark, tables_dir, eps, min_samples)
+    tag = f"{LABELS_LAYOUT}-{storage.fingerprint(spark, table_path(tables_dir, REPORTS))}-{eps:g}-{min_samples}"
+    path = work_dir(spark, "hotspot_index", tag)
+    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+        sp.core_index(labelled.where("core"), eps).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def requests_in_hotspots(spark: SparkSession, tables_dir: str, eps: float = EPS,
+                         min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """The hot spot of every new request, and whether reports there are real less often than in the city.
+
+    Requests are placed by the stored core points and never change the hot spots.
+    """
+    requests = geo.project_to_metres(scan_requests(spark, table_path(tables_dir, REQUESTS)))
+    placed = sp.lowest_cluster(requests.where("x IS NOT NULL AND y IS NOT NULL"),
+                               hotspot_index(spark, tables_dir, eps, min_samples), eps)
+    return hs.place_in_clusters(requests, placed, labelled_reports(spark, tables_dir, eps, min_samples), "solicitud_id")
+
+
 def dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DBSCAN label of every cleaned report; null for reports without coordinates."""
     labelled = labelled_reports(spark, tables_dir)

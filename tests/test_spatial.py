@@ -163,3 +163,25 @@ def test_k_distance_curve_positions_and_order(spark, sf0001):
     located = spatial._located(spark, sf0001).count()
     assert [r.position for r in rows] == list(range(1, located + 1))
     assert all(a.kdist <= b.kdist for a, b in zip(rows, rows[1:]))
+
+
+def test_stored_core_points_place_new_points(spark):
+    xy, w = make_points(4)
+    keys = [f"k{i:04d}" for i in range(len(xy))]
+    pts = spark.createDataFrame([(float(x), float(y), int(n), k) for (x, y), n, k in zip(xy, w, keys)],
+                                "x double, y double, w long, key string")
+    labels = sp.dbscan_points(pts, 50.0, 12).cache()
+    index = sp.core_index(labels.where("core"), 50.0)
+    # A point at the place of a labelled row gets the row's cluster.
+    again = labels.join(sp.lowest_cluster(labels, index, 50.0).withColumnRenamed("cluster", "found"), ["x", "y"], "left")
+    assert again.where("coalesce(found, -1) != cluster").count() == 0
+    rng = np.random.default_rng(9)
+    new = np.round(rng.uniform(-300, 600, size=(400, 2)), 1)
+    core = [(r.x, r.y, r.cluster) for r in labels.where("core").collect()]
+    expected = {}
+    for x, y in new:
+        near = [c for a, b, c in core if (a - x) ** 2 + (b - y) ** 2 <= 2500.0]
+        if near:
+            expected[(float(x), float(y))] = min(near)
+    found = sp.lowest_cluster(spark.createDataFrame([tuple(map(float, p)) for p in new], "x double, y double"), index, 50.0)
+    assert {(r.x, r.y): r.cluster for r in found.collect()} == expected and len(set(expected.values())) > 1
