@@ -9,6 +9,7 @@ from incidentlab.plans import incidents as _n
 from incidentlab.plans import ingest as _i
 from incidentlab.plans import modeling as _m
 from incidentlab.plans import spatial as _g
+from incidentlab.plans import triage as _t
 from incidentlab.streaming import intake as _si
 from incidentlab.streaming import scoring as _ss
 
@@ -39,6 +40,7 @@ def queries() -> dict:
                  "leakage_experiment", "compact_model_check", "model_roundtrip", "score_new_requests"):
         q[name] = getattr(_m, name)
     q["link_duplicate_reports"] = _n.link_duplicate_reports
+    q["triage_new_requests"] = _t.triage_new_requests
     q["majority_baseline"] = _e.majority_baseline
     q["ingest_intake_feed"] = _i.ingest_intake_feed
     q["stream_intake_upsert"] = _si.stream_intake_upsert
