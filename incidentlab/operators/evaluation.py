@@ -149,10 +149,10 @@ def error_rate_by_group(scored: DataFrame, by: str, label: str = "real",
     """n and error % per non-null group with at least ``min_n`` rows, worst first."""
     err = (F.col(label) != F.col(pred)).cast("int")
     g = (scored.where(F.col(by).isNotNull()).groupBy(by)
-         .agg(F.count(F.lit(1)).alias("n"), F.avg(err).alias("_e"))
+         .agg(F.count(F.lit(1)).alias("n"), (F.lit(100.0) * F.sum(err) / F.count(F.lit(1))).alias("_e"))
          .where(F.col("n") >= min_n))
     w = Window.orderBy(F.desc("_e"), by)  # one row per group
-    return g.select(by, "n", F.bround(F.lit(100.0) * F.col("_e"), 1).alias("error_pct"),
+    return g.select(by, "n", F.bround("_e", 1).alias("error_pct"),
                     F.row_number().over(w).cast("int").alias("rank"))
 
 

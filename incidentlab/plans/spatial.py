@@ -49,8 +49,8 @@ def unproject(spark: SparkSession, tables_dir: str) -> DataFrame:
 def radius_neighbours(spark: SparkSession, tables_dir: str, eps: float = EPS) -> DataFrame:
     """Reports within eps of each report, itself and exact repeats included."""
     rows = _located(spark, tables_dir)
-    counts = sp.radius_counts(sp.weighted_points(rows), eps)
-    return (rows.join(counts, ["x", "y"])
+    points = sp.weighted_points(rows)
+    return (sp.join_places(rows, sp.radius_counts(points, eps), points)
             .select("folio", "latitud", "longitud", F.col("count").cast("bigint").alias("neighbours")))
 
 
@@ -81,7 +81,7 @@ def dbscan_labels(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMP
     """Every row with its cluster (-1 is noise) and whether it is a core row (rows need x, y, folio)."""
     pts = sp.weighted_points(rows, extra=[F.min("folio").alias("key")])
     labels = sp.dbscan_points(pts, eps, min_samples, key="key")
-    return rows.join(labels.select("x", "y", "cluster", "core"), ["x", "y"])
+    return sp.join_places(rows, labels.select("x", "y", "cluster", "core"), pts)
 
 
 def labelled_reports(spark: SparkSession, tables_dir: str, eps: float = EPS,

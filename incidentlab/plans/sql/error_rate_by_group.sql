@@ -16,8 +16,8 @@ scored AS (
                      AND te.tipo_entrada IS NOT DISTINCT FROM r.tipo_entrada
   CROSS JOIN m
 ),
-g AS (SELECT tipo_entrada, count(*) AS n, avg(CASE WHEN real <> prediction THEN 1.0 ELSE 0.0 END) AS e
+g AS (SELECT tipo_entrada, count(*) AS n, 100.0 * count(*) FILTER (WHERE real <> prediction) / count(*) AS e
       FROM scored WHERE tipo_entrada IS NOT NULL GROUP BY 1 HAVING count(*) >= 100)
-SELECT tipo_entrada, CAST(n AS BIGINT) AS n, round_even(100.0 * e, 1) AS error_pct,
+SELECT tipo_entrada, CAST(n AS BIGINT) AS n, round_even(e, 1) AS error_pct,
        CAST(row_number() OVER (ORDER BY e DESC, tipo_entrada) AS INTEGER) AS rank
 FROM g

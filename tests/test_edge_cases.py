@@ -196,3 +196,9 @@ def test_outliers_of_an_empty_column_are_one_row(spark):
     empty = spark.createDataFrame([(None,)], "tiempo_cierre_min double")
     assert iqr_outliers(empty).first()["n"] == 0 and iqr_outliers(empty).count() == 1
     assert box_stats(empty).count() == 1
+
+
+def test_error_rate_rounds_the_exact_percentage(spark):
+    from incidentlab.operators.evaluation import error_rate_by_group
+    rows = spark.range(160).selectExpr("'a' AS channel", "1 AS real", "IF(id < 46, 0, 1) AS prediction")
+    assert error_rate_by_group(rows, "channel").first()["error_pct"] == 28.8  # 28.75, half to even
