@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlab.functions.frames import checkpointed
+from incidentlab.functions.quantiles import exact_quantiles
 from incidentlab.llm.textscan import Texts, Words, mix, slices, span_hashes, sums_by_text, words_of
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -164,7 +165,7 @@ def score_documents(docs: DataFrame, trusted: str = "trusted", buckets: int = 1
     scored = checkpointed(scored.withColumn(
         "base_failed", (F.col("n_words") < limits.min_words)
         | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))))
-    threshold = (scored.where("NOT base_failed").join(judges, "doc_id", "left_semi")
-                 .agg(F.percentile_approx("ratio", 1 - trusted_kept, 100_000)).first()[0])
-    passes = F.lit(True) if threshold is None else F.col("ratio") >= threshold
+    judged = scored.where("NOT base_failed AND ratio IS NOT NULL").join(judges, "doc_id", "left_semi").select("ratio")
+    lowest = exact_quantiles(judged, [], "ratio", [1 - trusted_kept], ["threshold"]).first()
+    passes = F.lit(True) if lowest is None else F.col("ratio") >= lowest["threshold"]
     return scored.withColumn("kept", ~F.col("base_failed") & passes)

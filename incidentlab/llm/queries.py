@@ -41,7 +41,7 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ids = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
            .withColumn("trusted", F.lit(True)))
-    return documents.join(ids.hint("shuffle_hash"), "doc_id", "left")
+    return documents.drop("trusted").join(ids.hint("shuffle_hash"), "doc_id", "left")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

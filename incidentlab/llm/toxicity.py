@@ -268,7 +268,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = 2000,
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     picked = (marked.where("toxic = 1").orderBy(*order).limit(rows)
               .unionByName(marked.where("toxic = 0").orderBy(*order).limit(rows)))
-    sample = (docs.join(F.broadcast(picked), "doc_id").where(F.length("text").between(1, max_chars))
+    sample = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.length("text").between(1, max_chars))
               .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]))
     return sample["text"].tolist(), sample["toxic"].astype(int).tolist()
 
