@@ -135,20 +135,42 @@ def scan_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     return enforce_schema(raw, GAZETTEER_SCHEMA)
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: T.StructType = REPORT_SCHEMA,
+def ingest_csv(spark: SparkSession, path: str, rejected_path: str | None = None, schema: T.StructType = REPORT_SCHEMA,
                timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Read the open-data CSV export with a declared schema (no inference).
+    """The well-formed records of a CSV export, with a declared schema (no inference).
 
-    Texts are kept exactly, leading and trailing spaces included.
+    Texts are kept exactly: an unquoted empty field is null, a quoted one is an empty
+    text.  A record is malformed if it has more or fewer fields than the schema or a
+    field that is no value of its column's type.  Malformed records are not returned;
+    with ``rejected_path`` they are stored there as they came (``record``), each with a
+    ``reason``.
     """
-    raw = (spark.read.schema(schema)
-           .option("header", True)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("timestampNTZFormat", timestamp_format)
-           .option("mode", "PERMISSIVE")
-           .csv(path))
-    return enforce_schema(raw, schema)
+    records = (spark.read.schema(T.StructType([*schema.fields, T.StructField("_record", T.StringType())]))
+               .options(header=True, multiLine=True, escape='"', nullValue="\0", mode="PERMISSIVE",
+                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                        timestampNTZFormat=timestamp_format, columnNameOfCorruptRecord="_record")
+               .csv(path))
+    if rejected_path:
+        malformed = records.where(F.col("_record").isNotNull())  # the reasons read every column that can fail
+        malformed.select(F.col("_record").alias("record"), _reason(records, schema).alias("reason")).write.mode(
+            "overwrite").parquet(rejected_path)
+    # Spark checks only the columns that a query reads, so the filter reads them all (its second half always holds).
+    well_formed = F.col("_record").isNull() & (F.xxhash64(*schema.fieldNames()) >= F.lit(-(1 << 63)))
+    return enforce_schema(records.where(well_formed), schema)
+
+
+def _reason(records: DataFrame, schema: T.StructType) -> Column:
+    """Why a record is malformed: its number of fields, or the first field that is no value of its type."""
+    fields = ",".join(f"`{f.name}` STRING" for f in schema.fields)
+    options = {"escape": '"', "nullValue": "\0", "columnNameOfCorruptRecord": "_bad", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    raw = F.from_csv(F.col("_record"), fields + ", `_bad` STRING", options)
+    reason = F.when(raw["_bad"].isNotNull(), F.lit(f"not {len(schema.fields)} fields"))
+    for field in schema.fields:
+        if not isinstance(field.dataType, T.StringType):
+            reason = reason.when(raw[field.name].isNotNull() & F.col(field.name).isNull(),
+                                 F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), raw[field.name]))
+    return reason
 
 
 def write_working_table(df: DataFrame, path: str, partition_col: str = "anio",

@@ -3,7 +3,7 @@
 import json
 
 from incidentlab.plans.common import cleaned_reports, gazetteer, raw_reports
-from incidentlab.sources.reports import ingest_csv, scan_gazetteer, write_working_table
+from incidentlab.sources.reports import REPORT_SCHEMA, ingest_csv, scan_gazetteer, write_working_table
 
 
 def test_csv_ingest_round_trip(spark, sf0001, tmp_path):
@@ -16,6 +16,22 @@ def test_csv_ingest_round_trip(spark, sf0001, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, reports.collect()), key=str)
 
 
+def test_csv_ingest_keeps_texts_and_stores_malformed_records(spark, tmp_path):
+    """Made-up records: odd texts, then one of each kind of fault."""
+    names = [f.name for f in REPORT_SCHEMA.fields]
+    good = 'K/1,2023-01-02 03:04:05,A,{},3,1,2023,19.4,-99.1,"",a,b,,Lunes,Madrugada,c,{}'
+    texts = {'" two\nlines "': " two\nlines ", '"a ""b"", c"': 'a "b", c', "back\\slash\\": "back\\slash\\", " x ": " x ", "": None, '""': ""}
+    bad = [good.format("x", "1") + ",more", good.format("x", "y"), good.format('"q,\nr"', "1").replace(",3,1,", ",3.5,1,"), "K/2"]
+    export = tmp_path / "export.csv"
+    export.write_text("\n".join([",".join(names), *[good.format(t, "NaN") for t in texts], *bad]) + "\n", encoding="utf-8")
+    rows = ingest_csv(spark, str(export), str(tmp_path / "rejected"))
+    assert rows.schema.fieldNames() == names
+    got = rows.select("cierre_desc", "tipo_incidente_c4", "alcaldia_catalogo", "tiempo_cierre_min").collect()
+    assert [tuple(r) for r in got] == [(t, "", None, None) for t in texts.values()]
+    stored = {r.record: r.reason for r in spark.read.parquet(str(tmp_path / "rejected")).collect()}
+    assert stored == dict(zip(bad, ["not 17 fields", "tiempo_cierre_min is no double: y", "hora is no int: 3.5", "not 17 fields"]))
+
+
 def test_gazetteer_json_array(spark, sf0001, tmp_path):
     places = gazetteer(spark, sf0001)
     path = tmp_path / "places.json"
