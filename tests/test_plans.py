@@ -1,6 +1,7 @@
 """Physical plans stay JVM-side, and sampling does not depend on partitioning."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from incidentlab.operators import sampling as smp
@@ -54,3 +55,15 @@ def test_stratified_split_is_exact(spark, sf001):
         sizes = sorted(((r["fold"], r["count"]) for r in folds if r["real"] == c))
         counts = [s for _, s in sizes]
         assert max(counts) - min(counts) <= 1 and counts == sorted(counts, reverse=True)
+
+
+def test_only_boundary_rows_are_ranked(spark):
+    """The marked rows equal those of a full ranking, with repeated rows and odd quotas."""
+    df = spark.range(3000).selectExpr("CAST(id % 3 = 0 AS int) AS real", "id % 700 AS k")
+    order = Window.partitionBy("real").orderBy(smp.row_hash(1, ["k"], "s"), "k")
+    ranked = df.withColumn("place", F.row_number().over(order)).collect()
+    for quotas in ({0: 0, 1: 1}, {0: 5, 1: 333}, {0: 2000, 1: 999}):
+        marked = smp._mark_first(df, "real", ["k"], quotas, 1, "s", "first")
+        assert marked.count() == 3000
+        assert (sorted((r.real, r.k) for r in marked.where("first").collect())
+                == sorted((r.real, r.k) for r in ranked if r.place <= quotas[r.real]))
