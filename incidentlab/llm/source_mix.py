@@ -7,8 +7,10 @@ points fill all intervals evenly from the first slot on.  The slots of a source
 take its stream in order, in blocks of equal size that add up to its target.
 
 Intervals are as long as the targets, but none is shorter than a few slots: a
-small source has smaller blocks, not fewer words.  Everything is DataFrame work,
-and the schedule grows with the number of sources, not with the corpus.
+small source has smaller blocks, not fewer words.  Documents are cut at the
+borders of blocks and joined to the slots by block, so the mix holds what its
+slots take, in their order.  Everything is DataFrame work, and the schedule
+grows with the number of sources, not with the corpus.
 """
 
 from __future__ import annotations
@@ -67,7 +69,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_r
 
 
 def block_schedule(targets: DataFrame, slots: int = 1 << 18) -> DataFrame:
-    """slot, stream, start and words: the block of its source's repeated stream that each slot takes.
+    """slot, stream, block, start and words: the block of its source's repeated stream that each slot takes.
 
     There are about ``slots`` slots, or one per word in a smaller corpus, and a
     few more for each small source.  The words of a source's slots add up to
@@ -94,7 +96,50 @@ def block_schedule(targets: DataFrame, slots: int = 1 << 18) -> DataFrame:
                            bucket_expr=F.floor(F.col("slot") / 4096))
     return (ranked.join(placed.groupBy("stream").agg(F.count(F.lit(1)).alias("_count")), "stream")
             .withColumn("start", F.expr("(_rank - 1) * _planned div _count"))
-            .select("slot", "stream", "start", F.expr("_rank * _planned div _count - start").alias("words")))
+            .select("slot", "stream", (F.col("_rank") - 1).alias("block"), "start",
+                    F.expr("_rank * _planned div _count - start").alias("words")))
+
+
+def place_documents(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with _end, the words of the source's shuffled stream up to the end of the row."""
+    return running_total(sizes, "order", "size", ["stream"], out="_end", tiebreak=["doc_id", "size"],
+                         bucket_expr=F.shiftright("order", 64 - _ORDER_BITS))
+
+
+def scheduled_parts(placed: DataFrame, targets: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Rows of ``placed`` cut at the borders of blocks, with the slot that takes each part.
+
+    Adds source_size, target, pass (how often the stream has started over), from
+    (the part's place in the repeated stream), words, slot and taken (words that
+    the slot takes).  Every row comes back whole in each pass; parts that no slot
+    takes have no slot and 0 taken.
+    """
+    # One row per source.
+    plans = targets.join(schedule.groupBy("stream").agg(
+        (F.max("block") + 1).alias("_blocks"), F.max(F.col("start") + F.col("words")).alias("_planned")),
+        "stream", "left").fillna(0, ["_blocks", "_planned"])
+    # The block that holds a word; beyond the last block there is one without a slot.
+    block_of = "coalesce(least(_blocks, (({0} + 1) * _blocks - 1) div nullif(_planned, 0)), 0)"
+    last_pass = F.expr("coalesce(greatest(_planned - 1, 0) div nullif(source_size, 0), 0)")
+    cut = (placed.join(plans, "stream")
+           .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), last_pass)))
+           .withColumn("_first", F.expr("pass * source_size + _end - size"))
+           .withColumn("_last", F.expr("greatest(_first, _first + size - 1)"))
+           .withColumn("block", F.explode(F.sequence(F.expr(block_of.format("_first")),
+                                                     F.expr(block_of.format("_last")))))
+           .withColumn("from", F.greatest("_first", F.expr("coalesce(block * _planned div nullif(_blocks, 0), 0)")))
+           .withColumn("words", F.expr("if(block < _blocks, least(_first + size, (block + 1) * _planned div _blocks), "
+                                       "_first + size) - from")))
+    slots = schedule.select("stream", "block", "slot")
+    return (cut.join(slots, ["stream", "block"], "left")
+            .select(*placed.columns, "source_size", "target", "pass", "from", "words", "slot",
+                    F.when(F.col("slot").isNull(), F.lit(0)).otherwise(F.col("words")).alias("taken")))
+
+
+def _mix(docs: DataFrame, weights: tuple[int, ...], max_repeats: int, slots: int, seed: int) -> DataFrame:
+    sizes = checkpointed(word_sizes(docs, seed)).withColumn("row", F.monotonically_increasing_id())
+    targets = checkpointed(source_targets(sizes, weights, max_repeats))
+    return scheduled_parts(place_documents(sizes), targets, checkpointed(block_schedule(targets, slots)))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3,
@@ -105,19 +150,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repea
     taken.  Rows without words take 0; null is a source of its own; equal rows
     stand next to each other and count each time.  Other columns are ignored.
     """
-    sizes = checkpointed(word_sizes(docs, seed))
-    targets = checkpointed(source_targets(sizes, weights, max_repeats))
-    # Blocks follow each other, so a source's slots take whole passes over its stream and then its first words.
-    scheduled = block_schedule(targets, slots).groupBy("stream").agg(F.sum("words").alias("_words"))
-    passes = checkpointed(targets.join(scheduled, "stream", "left").select(
-        *targets.columns, F.expr("coalesce(_words div nullif(source_size, 0), 0)").alias("_passes"),
-        F.expr("coalesce(_words % nullif(source_size, 0), 0)").alias("_rest")))
-    placed = running_total(sizes, "order", "size", ["stream"], out="_end", tiebreak=["doc_id", "size"],
-                           bucket_expr=F.shiftright("order", 64 - _ORDER_BITS))
-    started = F.greatest(F.lit(0), F.least("_end", "_rest") - (F.col("_end") - F.col("size")))
-    return placed.join(passes, "stream").select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("_passes") * F.col("size") + started).cast("long").alias("taken"))
+    kept = ["doc_id", "source", "size", "source_size", "target"]
+    return (_mix(docs, weights, max_repeats, slots, seed).groupBy("row", *kept)
+            .agg(F.sum("taken").alias("taken")).select(*kept, "taken"))
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -127,22 +162,22 @@ def first_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(words, F.lit(1), (n + leading).cast("int")), "")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as rows of ``docs``: each row as many times as its words are taken.
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3,
+                    slots: int = 1 << 18, seed: int = 42) -> DataFrame:
+    """The mix as rows of ``docs``, in the order of the slots: each row as many times as its words are taken.
 
-    The document at which a source's last block ends is taken in part: its last
-    copy has only the first words of the text, and all other columns as they
-    are.  Rows with one doc_id are taken equally often, and rows without words
-    are left out.
+    A copy stands where the slot of its first words does.  The document at which
+    a source's last block ends is taken in part: its last copy has only the first
+    words of the text, and all other columns as they are.  Rows with one doc_id
+    are taken equally often, and rows without words are left out.
     """
-    plan = (mix_sources(docs, **options).groupBy("doc_id").agg(
-        F.sum("taken").alias("taken"), F.sum("size").alias("size")).where("taken > 0")
-        .select(F.col("doc_id").alias("_id"), F.expr("taken div size").alias("_whole"),
-                F.expr("taken % size / size").alias("_part")))
+    copies = (_mix(docs, weights, max_repeats, slots, seed).groupBy(F.col("doc_id").alias("_id"), "pass").agg(
+        F.min("slot").alias("_slot"), F.min("from").alias("_from"),
+        (F.sum("taken") / F.sum("words")).alias("_part")).where("_part > 0").drop("pass"))
     text = docs["text"].cast("string")
     part = first_words(text, F.greatest(F.lit(1), F.round(F.col("_part") * word_count(text))))
-    copies = F.col("_whole") + F.when(F.col("_part") > 0, 1).otherwise(0)
-    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-            .select(*[F.when(F.col("_copy") > F.col("_whole"), part).otherwise(text).alias(c) if c == "text"
-                      else docs[c] for c in docs.columns]))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+            .where(word_count(text) > 0)
+            .select(*[F.when(F.col("_part") < 1, part).otherwise(text).alias(c) if c == "text"
+                      else docs[c] for c in docs.columns], "_slot", "_from")
+            .orderBy("_slot", "_from").drop("_slot", "_from"))

@@ -177,6 +177,40 @@ def test_small_sources_reach_their_targets(spark, slots):
     assert sum(r["taken"] for r in found) == sum(r["size"] for r in found)
 
 
+def test_mix_takes_what_its_slots_take(spark):
+    rng = random.Random(6)
+    rows = [(i, "w " * rng.randint(0, 40), rng.choice(["a", "a", "a", "b", None])) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    sizes = source_mix.word_sizes(docs)
+    targets = source_mix.source_targets(sizes)
+    schedule = source_mix.block_schedule(targets, slots=60)
+    placed = source_mix.place_documents(sizes)
+
+    def taken(slots):
+        parts = source_mix.scheduled_parts(placed, targets, slots)
+        return {r["doc_id"]: r["n"] for r in parts.groupBy("doc_id").agg({"taken": "sum"}).toDF("doc_id", "n").collect()}
+
+    streams = {}
+    for r in placed.orderBy("_end", "size").collect():
+        streams.setdefault(r["stream"], []).extend([r["doc_id"]] * r["size"])
+    walked = Counter()
+    for slot in (slots := schedule.collect()):
+        words = streams[slot["stream"]]
+        walked.update(words[i % len(words)] for i in range(slot["start"], slot["start"] + slot["words"]))
+    assert taken(schedule) == {i: walked[i] for i, _, _ in rows}
+    gone = slots[7]
+    without = taken(schedule.where(f"slot != {gone['slot']}"))
+    assert sum(without.values()) == sum(walked.values()) - gone["words"]
+
+
+def test_mix_comes_in_slot_order(spark):
+    rows = [(i, "w " * 10, "ab"[i % 2]) for i in range(400)]
+    found = source_mix.mixed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    # Source a has five of seven parts of the mix, everywhere.
+    for at in range(0, 400, 50):
+        assert abs(sum(r["source"] == "a" for r in found[at:at + 50]) - 50 * 5 / 7) < 4
+
+
 def test_long_document_is_taken_in_part(spark):
     rows = [(1, " \n" + "one  two\n" * 500, "a"), (2, "w " * 1000, "b"), (3, "w " * 1000, "c")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
