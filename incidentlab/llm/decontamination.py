@@ -6,11 +6,15 @@ template words are joined by hash with those of the benchmark, so a question
 that comes back with other numbers or names still matches.  The values behind
 the placeholders must then agree: one benchmark value always stands for one
 value of the document.
+
+Short items, and items that are mostly numbers and names, have no template that
+says enough.  They are looked up word by word, with equal values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,8 @@ _MIX = np.uint64(0x9FB21C651E98DF25)
 _IS_DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 _IS_UPPER = np.isin(np.arange(256), np.arange(65, 91))
 _IS_TERM = _IS_DIGIT | _IS_UPPER | np.isin(np.arange(256), np.arange(97, 123)) | (np.arange(256) >= 128)
+#: Words, or bytes of words, from which a passage without placeholders says enough inside a longer text.
+_TELLING_WORDS, _TELLING_BYTES = 4, 30
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:;\n\""))
 
 
@@ -70,6 +76,23 @@ def template(texts: Texts) -> tuple[Words, np.ndarray]:
     return words, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], codes)
 
 
+def _window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` consecutive codes."""
+    n = len(codes) - size + 1
+    window = np.zeros(n, np.uint64)
+    for i in range(size):
+        window = (window ^ (window >> np.uint64(29)) ^ codes[i:i + n]) * _MIX
+    return mix(window)
+
+
+def _may_hold(known: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """Whether each window may be a member of the filter."""
+    found = np.ones(len(window), bool)
+    for bit in _filter_bits(window):
+        found &= (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+    return found
+
+
 def template_windows(table: DataFrame, key: str, size: int, known: np.ndarray | None = None) -> DataFrame:
     """Windows of ``size`` template words: the key, window (hash), at (position) and the values of its slots.
 
@@ -77,37 +100,79 @@ def template_windows(table: DataFrame, key: str, size: int, known: np.ndarray |
     left out.  With ``known`` (a filter's bytes), only windows that may be
     among its members come back.
     """
+    def scan(texts: Texts, known: np.ndarray | None) -> Iterator[tuple]:
+        words, codes = template(texts)
+        n = len(codes) - size + 1
+        if n <= 0:
+            return
+        window = _window_hashes(codes, size)
+        text = np.repeat(np.arange(texts.count), np.diff(words.ptr))
+        slot = codes <= _UNIT
+        slots = np.concatenate([[0], np.cumsum(slot)])
+        fits = (text[:n] == text[size - 1:]) & (2 * (slots[size:] - slots[:n]) <= size)
+        if known is not None:
+            fits &= _may_hold(known, window)
+        at = np.flatnonzero(fits)
+        values = [[texts.data[words.start[j]:words.end[j]].tobytes().decode(errors="replace").lower()
+                   for j in range(i, i + size) if slot[j]] for i in at.tolist()]
+        yield text[at], window[at], at - words.ptr[text[at]], values
+
+    return _scan_windows(table, key, scan, known)
+
+
+def literal_windows(table: DataFrame, key: str, sizes: list[int], known: np.ndarray | None = None) -> DataFrame:
+    """Windows of each of ``sizes`` words as they stand, in the form of :func:`template_windows` without slots.
+
+    Windows of few and short words count only where they are the whole text.
+    """
+    def scan(texts: Texts, known: np.ndarray | None) -> Iterator[tuple]:
+        words, _ = template(texts)
+        codes = span_hashes(texts.data, words.start, words.end, fold_case=True)
+        text = np.repeat(np.arange(texts.count), np.diff(words.ptr))
+        length = np.concatenate([[0], np.cumsum(words.end - words.start)])
+        for size in sizes:
+            n = len(codes) - size + 1
+            if n <= 0:
+                continue
+            window = mix(_window_hashes(codes, size) + np.uint64(size))
+            fits = text[:n] == text[size - 1:]
+            if size < _TELLING_WORDS:
+                fits &= (length[size:] - length[:n] >= _TELLING_BYTES) | (np.diff(words.ptr)[text[:n]] == size)
+            if known is not None:
+                fits &= _may_hold(known, window)
+            at = np.flatnonzero(fits)
+            yield text[at], window[at], at - words.ptr[text[at]], [[]] * len(at)
+
+    return _scan_windows(table, key, scan, known)
+
+
+def _scan_windows(table: DataFrame, key: str, scan: Callable, known: np.ndarray | None) -> DataFrame:
+    """Rows of the (text, window, at, slots) arrays that ``scan`` yields for each slice of texts."""
     shared = table.sparkSession.sparkContext.broadcast(known) if known is not None else None
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column(1)):
-                words, codes = template(texts)
-                n = len(codes) - size + 1
-                if n <= 0:
-                    continue
-                window = np.zeros(n, np.uint64)
-                for i in range(size):
-                    window = (window ^ (window >> np.uint64(29)) ^ codes[i:i + n]) * _MIX
-                window = mix(window)
-                text = np.repeat(np.arange(texts.count), np.diff(words.ptr))
-                slot = codes <= _UNIT
-                slots = np.concatenate([[0], np.cumsum(slot)])
-                fits = (text[:n] == text[size - 1:]) & (2 * (slots[size:] - slots[:n]) <= size)
-                if shared is not None:
-                    for bit in _filter_bits(window):
-                        fits &= (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-                at = np.flatnonzero(fits)
-                values = [[texts.data[words.start[j]:words.end[j]].tobytes().decode(errors="replace").lower()
-                           for j in range(i, i + size) if slot[j]] for i in at.tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(texts.first + text[at])), pa.array(window[at].view(np.int64)),
-                     pa.array(at - words.ptr[text[at]]), pa.array(values, pa.list_(pa.string()))],
-                    names=[key, "window", "at", "slots"])
+                for text, window, at, values in scan(texts, shared.value if shared else None):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(texts.first + text)), pa.array(window.view(np.int64)),
+                         pa.array(at), pa.array(values, pa.list_(pa.string()))],
+                        names=[key, "window", "at", "slots"])
 
     kind = table.schema[key].dataType.simpleString()
     return table.select(key, F.col("text").cast("string")).mapInArrow(
-        scan, f"{key} {kind}, window bigint, at bigint, slots array<string>")
+        run, f"{key} {kind}, window bigint, at bigint, slots array<string>")
+
+
+def _items_word_by_word(benchmark: DataFrame, items: DataFrame, size: int) -> tuple[DataFrame, list[int]]:
+    """Windows of the items that have none in ``items``, and their lengths: ``size`` words or the whole item."""
+    left = benchmark.where("item_id IS NOT NULL").join(items.select("item_id").distinct(), "item_id", "left_anti")
+    found = checkpointed(reduce(DataFrame.unionByName, [
+        literal_windows(left, "item_id", [n]).withColumn("size", F.lit(n)) for n in range(1, size + 1)]))
+    # A text has one window of its own length, and more of every shorter one.
+    longest = found.groupBy("item_id").agg(F.max("size").alias("size"))
+    kept = checkpointed(found.join(longest, ["item_id", "size"]))
+    return kept.drop("size"), sorted(r["size"] for r in kept.select("size").distinct().collect())
 
 
 def _filter_bits(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,12 +200,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8,
 
     ``share`` is the part of the item's template windows found with consistent
     slots, at least ``min_share``; ``same_values`` tells a verbatim passage from
-    one with other numbers or names.  Null and empty texts match nothing, nor
-    do items with fewer than ``window`` words; repeated rows give one pair.
+    one with other numbers or names.  Items without such a window (fewer than
+    ``window`` words, or mostly numbers and names) match the same words with the
+    same values; one of up to three short words matches only a text that
+    consists of it.  Null and empty texts match nothing; repeated rows give one pair.
     """
     items = checkpointed(template_windows(benchmark, "item_id", window))
+    plain, sizes = _items_word_by_word(benchmark, items, window)
+    items = items.unionByName(plain)
     totals = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    found = template_windows(docs, "doc_id", window, _window_filter(items))
+    known = _window_filter(items)
+    found = template_windows(docs, "doc_id", window, known)
+    if sizes:
+        found = found.unionByName(literal_windows(docs, "doc_id", sizes, known))
     pairs = found.join(items.select("item_id", "window", F.col("at").alias("item_at"),
                                     F.col("slots").alias("item_slots")), "window")
     # A passage lies on one diagonal; its slots are checked together.

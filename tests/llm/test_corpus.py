@@ -256,6 +256,19 @@ def test_decontamination_sees_other_numbers_and_names(spark, docs, nothing):
     assert decontamination.benchmark_matches(docs, benchmark.where("item_id = 0")).count() == 0
 
 
+def test_decontamination_finds_items_without_a_telling_template(spark):
+    items = ["What is 12 times 7 plus 5?", "Anna Bauer, Carl Diaz, Emma Frank, Gus Hill, Ida Jones", "Why?",
+             "地球の表面積のおよそ七割は海でおおわれている"]
+    texts = [f"He asked: {items[0]} Nobody knew.", "What is 13 times 7 plus 5?", f"Present were {items[1]} and others.",
+             "Present were Anna Bauer, Carl Diaz, Emma Moss, Gus Pike, Ida Jones and others.",
+             "Why? I cannot say why.", "why", f"{items[3]}。それは本当だ。", "地球は丸い。", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (None, "no id")], "item_id bigint, text string")
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found if r["same_values"]) == [(0, 0), (2, 1), (5, 2)]
+    assert len(found) == 3
+
+
 def test_language_distributions_and_prediction(spark, docs, nothing):
     texts = {"en": ["the cat sat on the mat and looked at the moon " * 30],
              "de": ["der hund schläft unter dem tisch und träumt von der katze " * 30]}
