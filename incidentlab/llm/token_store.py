@@ -18,6 +18,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -110,36 +111,54 @@ class TextEncoder:
         self.end = array("I", [end_id]).tobytes()
         self.spaced: dict[str, bytes | None] = {}
         self.tails: dict[str, bytes] = {}
+        self.tab = int(self.tokenizer.encode("\t", add_special_tokens=False).ids[0]) if self.by_piece else -1
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and a word of Latin letters, which is one unit of the vocabulary's merges."""
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize("\u0120" + word)]).tobytes()
+    def _keep(self, pieces: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Note ``ids[start:end]`` for each piece."""
+        raw = ids.astype(np.uint32).tobytes()
+        self.spaced.update(zip(pieces, map(raw.__getitem__, map(slice, (4 * starts).tolist(), (4 * ends).tolist())),
+                               strict=True))
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Add words of Latin letters: each is, with its space, one unit of the vocabulary's merges."""
+        words.sort(key=str.isascii)
+        spelled = "\n".join(w for w in words if not w.isascii()).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        letters = [*filter(None, spelled.split(chr(_BYTE_LETTERS[10]))), *filter(str.isascii, words)]
+        units = list(map(self.tokenizer.model.tokenize, ["\u0120" + w for w in letters]))
+        ends = np.cumsum([len(u) for u in units])
+        self._keep(words, np.array([t.id for u in units for t in u]), np.concatenate([[0], ends[:-1]]), ends)
+
+    def _learn_others(self, pieces: list[str]) -> None:
+        """Add pieces of any kind, encoded as one text with tabs between them.
+
+        A tab before a space is a unit of its own, so its id marks the ends of the pieces.
+        """
+        # A piece that is empty or has white space at an end may belong to a longer run of it.
+        plain = [p for p in pieces if p and p == p.strip() and "\t" not in p and not any(s in p for s in self.special)]
+        self.spaced.update(dict.fromkeys(set(pieces).difference(plain)))
+        if plain:
+            ids = np.frombuffer(self._ids([" " + "\t ".join(plain)])[0], np.uint32)
+            tabs = np.flatnonzero(ids == self.tab)
+            self._keep(plain, ids, np.concatenate([[0], tabs + 1]), np.concatenate([tabs, [len(ids)]]))
 
     def _learn(self, pieces: list[str]) -> None:
         """Add the ids of new pieces, each with the space before it."""
-        known, others = self.spaced, []
-        for piece in pieces:
-            word = piece.rstrip(_PUNCTUATION)
-            if word.isalpha() and max(word) < "\u0250":
-                ids = known.get(word) or self._word(word)
-                known[word] = ids
-                if len(word) < len(piece):
-                    tail = piece[len(word):]
-                    if tail not in self.tails:
-                        self.tails[tail] = self._ids([tail])[0]
-                    known[piece] = ids + self.tails[tail]
-            # A piece that is empty or has white space at an end may belong to a longer run of it.
-            elif not piece or piece[0].isspace() or piece[-1].isspace() or any(s in piece for s in self.special):
-                known[piece] = None
-            else:
-                others.append(piece)
-        known.update(zip(others, self._ids([" " + p for p in others])))
+        stems = [p.rstrip(_PUNCTUATION) for p in pieces]
+        is_word = [s.isalpha() and (s.isascii() or max(s) < "\u0250") for s in stems]
+        if words := list(set(compress(stems, is_word)).difference(self.spaced)):
+            self._learn_words(words)
+        self._learn_others([p for p, word in zip(pieces, is_word) if not word])
+        known, tails = self.spaced, self.tails
+        for piece, stem in zip(compress(pieces, is_word), compress(stems, is_word)):
+            if piece not in known:
+                tail = piece[len(stem):]
+                if tail not in tails:
+                    tails[tail] = self._ids([tail])[0]
+                known[piece] = known[stem] + tails[tail]
 
     def _careful(self, text: str) -> bytes:
         if any(s in text for s in self.special):
