@@ -1,11 +1,13 @@
 """Exact quantiles that stay distributed on high-cardinality columns.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  Here a ``percentile_approx`` sketch first brackets each
-wanted rank; one more pass counts the values below each bracket and keeps
-only the few distinct values inside it, which are then ranked exactly.  The
-result equals linear interpolation between order statistics (NumPy's
-default, and pandas' ``quantile``).
+aggregation buffer.  Here a ``percentile_approx`` sketch only proposes where to
+cut a group: closely below and above each wanted rank.  The rows of every part
+are then counted exactly, which tells the part that holds the rank, and only
+the distinct values of that part are ranked.  A poor sketch makes the part
+wider, never the result wrong, and groups of all sizes take this one path.  The
+result equals linear interpolation between order statistics (NumPy's default,
+and pandas' ``quantile``).
 """
 
 from __future__ import annotations
@@ -17,11 +19,8 @@ from pyspark.sql import functions as F
 
 #: Sketch accuracy; the rank error of ``percentile_approx`` is below n / accuracy.
 SKETCH_ACCURACY = 100_000
-#: Bracket half-width in probability: four times the sketch's rank error.
+#: Distance in probability between a wanted rank and the cuts around it: four times the sketch's rank error.
 _MARGIN = 4.0 / SKETCH_ACCURACY
-#: Groups smaller than this are ranked whole (at most this many distinct
-#: values in one window); larger groups are narrowed to the bracket first.
-_SMALL_GROUP = SKETCH_ACCURACY
 
 
 def to_long(df: DataFrame, cols: Sequence[str], name: str = "column_name",
@@ -47,45 +46,35 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value: str,
         out = exact_quantiles(long_df.withColumn("_all", F.lit(0)), ["_all"], value,
                               probs, names, with_count)
         return out.drop("_all")
-    bracket_probs = []
-    for p in probs:
-        bracket_probs += [max(0.0, p - _MARGIN), min(1.0, p + _MARGIN)]
+    cuts = [min(1.0, max(0.0, p + side)) for p in probs for side in (-_MARGIN, _MARGIN)]
     sketch = long_df.groupBy(*group_cols).agg(
-        F.count(value).alias("_n"),
-        F.percentile_approx(value, bracket_probs, SKETCH_ACCURACY).alias("_b"))
+        F.count(value).alias("_n"), F.percentile_approx(value, cuts, SKETCH_ACCURACY).alias("_cuts"))
+    # Even parts lie between two cuts; odd ones hold the rows equal to a cut, so a frequent value is a part of its own.
+    # The sketch has one row per group, bounded by the query, not by the data.
+    tagged = long_df.join(F.broadcast(sketch), on=group_cols).select(*group_cols, value, (
+        F.size(F.filter("_cuts", lambda c: c < F.col(value))) + F.size(F.filter("_cuts", lambda c: c <= F.col(value))))
+        .alias("_part"))
+    up_to = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = (tagged.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_size"))
+             .withColumn("_before", F.sum("_size").over(up_to) - F.col("_size")))
     # Wanted 0-based ranks of each probability: floor and ceil of (n - 1) p.
-    targets = sketch.select(*group_cols, "_n", F.posexplode(F.array(*[
-        F.struct(F.lit(i).alias("t"),
-                 F.when(F.col("_n") < _SMALL_GROUP, F.lit(float("-inf")))
-                  .otherwise(F.element_at("_b", 2 * i + 1)).alias("lo"),
-                 F.when(F.col("_n") < _SMALL_GROUP, F.lit(float("inf")))
-                  .otherwise(F.element_at("_b", 2 * i + 2)).alias("hi"),
-                 ((F.col("_n") - 1) * F.lit(p)).alias("pos"))
-        for i, p in enumerate(probs)])).alias("_i", "_t")).select(
-        *group_cols, "_n", "_t.*")
-    # One row per group and target: bounded by the query, not by the data.
-    tagged = long_df.join(F.broadcast(targets), on=group_cols)
-    below = tagged.groupBy(*group_cols, "t").agg(
-        F.count_if(F.col(value) < F.col("lo")).alias("_below"))
-    inside = (tagged.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-              .groupBy(*group_cols, "t", value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*group_cols, "t").orderBy(value)
-    ranked = (inside.join(below, on=group_cols + ["t"])
-              .withColumn("_end", F.col("_below") + F.sum("_c").over(
-                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("_start", F.col("_end") - F.col("_c")))
-    picked = (ranked.join(F.broadcast(targets.select(*group_cols, "t", "pos")),
-                          on=group_cols + ["t"])
-              .withColumn("_rlo", F.floor("pos"))
-              .withColumn("_rhi", F.ceil("pos"))
+    position = [(F.col("_n") - 1) * F.lit(p) for p in probs]
+    wanted = (sketch.select(*group_cols, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("t"), rank(at).alias("_rank"), (at - F.floor(at)).alias("_share"))
+        for i, at in enumerate(position) for rank in (F.floor, F.ceil)])))
+        .join(parts, on=group_cols)
+        .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_size")))
+        .select(*group_cols, "_part", "_before", "t", "_rank", "_share"))
+    within = Window.partitionBy(*group_cols, "_part").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (tagged.join(F.broadcast(wanted.select(*group_cols, "_part").distinct()), on=[*group_cols, "_part"])
+              .groupBy(*group_cols, "_part", value).agg(F.count(F.lit(1)).alias("_count"))
+              .withColumn("_end", F.sum("_count").over(within)))
+    inside = F.col("_rank") - F.col("_before")
+    picked = (ranked.join(F.broadcast(wanted), on=[*group_cols, "_part"])
+              .where((inside < F.col("_end")) & (inside >= F.col("_end") - F.col("_count")))
               .groupBy(*group_cols, "t").agg(
-                  F.first("pos").alias("pos"),
-                  F.min(F.when((F.col("_start") <= F.col("_rlo")) & (F.col("_rlo") < F.col("_end")),
-                               F.col(value))).alias("_vlo"),
-                  F.min(F.when((F.col("_start") <= F.col("_rhi")) & (F.col("_rhi") < F.col("_end")),
-                               F.col(value))).alias("_vhi"))
-              .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo"))
-                          * (F.col("pos") - F.floor("pos"))))
+                  (F.min(value) + (F.max(value) - F.min(value)) * F.first("_share")).alias("_q")))
     wide = picked.groupBy(*group_cols).pivot("t", list(range(len(probs)))).agg(F.first("_q"))
     for i, n in enumerate(names):
         wide = wide.withColumnRenamed(str(i), n)

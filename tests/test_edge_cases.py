@@ -2,9 +2,12 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from incidentlab.functions import quantiles
 from incidentlab.functions.distributions import chi2_survival
 from incidentlab.ml import features as fe
 from incidentlab.operators import association as assoc
@@ -202,3 +205,20 @@ def test_error_rate_rounds_the_exact_percentage(spark):
     from incidentlab.operators.evaluation import error_rate_by_group
     rows = spark.range(160).selectExpr("'a' AS channel", "1 AS real", "IF(id < 46, 0, 1) AS prediction")
     assert error_rate_by_group(rows, "channel").first()["error_pct"] == 28.8  # 28.75, half to even
+
+
+@pytest.mark.parametrize("accuracy", [None, 10])
+def test_exact_quantiles_of_any_size_and_sketch(spark, monkeypatch, accuracy):
+    """One path for small and large groups; a poor sketch costs time, not correctness."""
+    if accuracy:
+        monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", accuracy)
+        monkeypatch.setattr(quantiles, "_MARGIN", 0.0)
+    rng = np.random.default_rng(5)
+    large = rng.normal(size=150_000).round(6)
+    large[:50_000] = 0.25  # a third of the rows share one value
+    groups = {"large": large, "small": rng.integers(0, 9, 40).astype(float), "one": np.array([3.5])}
+    table = spark.createDataFrame(pd.concat([pd.DataFrame({"g": g, "v": v}) for g, v in groups.items()]))
+    probs = [0.0, 0.25, 0.5, 0.61, 0.999, 1.0]
+    found = {r["g"]: list(r)[1:] for r in quantiles.exact_quantiles(table, ["g"], "v", probs, with_count="n").collect()}
+    for g, values in groups.items():
+        assert np.allclose(found[g][:-1], np.quantile(values, probs), rtol=0, atol=1e-12) and found[g][-1] == len(values)
