@@ -22,12 +22,8 @@ from incidentlab.sources.reports import table_path
 
 def upsert_batch(spark: SparkSession, base: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = intake.latest_state(batch)
         # The newest version strictly older than this batch: the same on a replay.
-        prev = storage.latest(spark, base, below=batch_id + 1)
-        state = (intake.merge_states(spark.read.parquet(os.path.join(prev, "state")), incoming)
-                 if prev else incoming)
-        publish(spark, state, base, batch_id + 1)
+        publish(spark, batch, base, batch_id + 1, storage.latest(spark, base, below=batch_id + 1))
     return handle
 
 
@@ -40,8 +36,4 @@ def stream_intake_upsert(spark: SparkSession, tables_dir: str, store: str | None
              .option("checkpointLocation", os.path.join(base, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = storage.latest(spark, base)
-    if latest is None:
-        return spark.createDataFrame([], intake.working_table(
-            intake.classify(spark.createDataFrame([], intake.FEED_SCHEMA))).schema)
-    return read_working(spark, latest)
+    return read_working(spark, base, storage.latest(spark, base))
