@@ -26,6 +26,8 @@ _BLANK = r"\x20\x09-\x0D"
 _GOLDEN = 0.6180339887498949
 #: Slots that the interval of the smallest source is long; two are enough for a point to fall into it.
 _LEAST_SLOTS = 16
+#: Up to so many sources, their one-row plans (under 100 bytes each) are broadcast.
+_FEW_SOURCES = 100_000
 #: Top bits of the shuffling hash that divide a source's documents for running totals.
 _ORDER_BITS = 10
 
@@ -114,10 +116,12 @@ def scheduled_parts(placed: DataFrame, targets: DataFrame, schedule: DataFrame)
     the slot takes).  Every row comes back whole in each pass; parts that no slot
     takes have no slot and 0 taken.
     """
-    # One row per source.
-    plans = targets.join(schedule.groupBy("stream").agg(
+    plans = checkpointed(targets.join(schedule.groupBy("stream").agg(
         (F.max("block") + 1).alias("_blocks"), F.max(F.col("start") + F.col("words")).alias("_planned")),
-        "stream", "left").fillna(0, ["_blocks", "_planned"])
+        "stream", "left").fillna(0, ["_blocks", "_planned"]))
+    # A source may hold a third of all rows; its one row here goes to them while the sources are few.
+    if plans.count() <= _FEW_SOURCES:
+        plans = F.broadcast(plans)
     # The block that holds a word; beyond the last block there is one without a slot.
     block_of = "coalesce(least(_blocks, (({0} + 1) * _blocks - 1) div nullif(_planned, 0)), 0)"
     last_pass = F.expr("coalesce(greatest(_planned - 1, 0) div nullif(source_size, 0), 0)")
