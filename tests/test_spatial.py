@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from incidentlab.functions import geo
+from incidentlab.functions.graph import connected_components
 from incidentlab.operators import spatial as sp
 
 
@@ -185,3 +186,15 @@ def test_stored_core_points_place_new_points(spark):
             expected[(float(x), float(y))] = min(near)
     found = sp.lowest_cluster(spark.createDataFrame([tuple(map(float, p)) for p in new], "x double, y double"), index, 50.0)
     assert {(r.x, r.y): r.cluster for r in found.collect()} == expected and len(set(expected.values())) > 1
+
+
+def _joins(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_components_are_joined_without_broadcast(spark):
+    nodes = spark.range(6)
+    edges = spark.createDataFrame([(0, 1), (1, 2), (4, 5)], "src long, dst long")
+    result = connected_components(nodes, edges)
+    assert "BroadcastHashJoin" not in _joins(result)
+    assert {r.id: r.label for r in result.collect()} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 4}
