@@ -192,6 +192,12 @@ def _joins(df):
     return df._jdf.queryExecution().toString()
 
 
+def test_tables_with_a_row_a_point_are_never_broadcast(spark):
+    df = spark.createDataFrame([(float(i % 9), float(i // 9), 1, str(i)) for i in range(60)], "x double, y double, w long, key string")
+    for result in (sp.dense_points(df, 3.0, 5), sp.dbscan_points(df, 3.0, 5)):
+        assert "SortMergeJoin" in _joins(result) and "BroadcastHashJoin" not in _joins(result)
+
+
 def test_components_are_joined_without_broadcast(spark):
     nodes = spark.range(6)
     edges = spark.createDataFrame([(0, 1), (1, 2), (4, 5)], "src long, dst long")
