@@ -33,6 +33,16 @@ def test_depth_and_leaf_size_bound_the_tree():
     assert all(len(t.child) <= 2 * 600 // 50 for t in _grown(min_leaf=50)[2])
 
 
+def test_packed_trees_score_alike_in_a_third_of_the_room():
+    x, _, trees = _grown()
+    edges = [forest.bin_edges(c, 32) for c in x.T]
+    small = [forest.packed(tree, edges) for tree in trees]
+    assert sum(a.nbytes for t in small for a in t) * 3 <= sum(a.nbytes for t in trees for a in t)
+    rounded = [t._replace(share=t.share.astype(np.float32)) for t in trees]
+    np.testing.assert_array_equal(
+        forest.mean_share([forest.unpacked(*t) for t in small], forest.feature_codes(x, edges)), forest.mean_share(rounded, x))
+
+
 def test_best_split_equals_brute_force():
     rng = np.random.default_rng(5)
     codes, label = rng.integers(0, 6, (80, 3)).astype(np.uint8), rng.integers(0, 2, 80).astype(float)

@@ -31,6 +31,13 @@ def test_mlp_stops_early_and_beats_baseline(spark, sf001, baseline_f1):
     assert row["macro_f1"] > baseline_f1
 
 
+def test_tuning_rows_are_stored_before_they_are_dealt_into_folds(spark, sf0001):
+    train, _ = modeling._holdout(spark, sf0001, with_row_id=True)
+    folds = modeling._tuning_frame(train, 100)
+    assert folds.inputFiles() == []
+    assert sorted(r["count"] for r in folds.groupBy("fold").count().collect()) in ([33, 33, 34], [32, 34, 34])
+
+
 def test_grid_search_ranks_four_settings(spark, sf001):
     rows = modeling.grid_search(spark, sf001, ml.ForestSettings(trees=6, max_depth=6)).collect()
     assert len(rows) == 4
