@@ -28,7 +28,7 @@ def upsert_batch(spark: SparkSession, base: str):
 
 
 def stream_intake_upsert(spark: SparkSession, tables_dir: str, store: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Run the feed stream over everything available, then return the working table."""
     base = store or feed_store(spark, tables_dir, "stream")
     source = storage.read_stream(spark, intake.FEED_SCHEMA, table_path(tables_dir, FEED), files_per_batch)

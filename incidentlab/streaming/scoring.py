@@ -21,7 +21,7 @@ from incidentlab.sources.reports import REQUEST_SCHEMA, table_path
 
 
 def start_scoring(spark: SparkSession, model: ForestModel, source_path: str, sink: str,
-                  files_per_batch: int = 1, available_now: bool = True):
+                  files_per_batch: int | None = None, available_now: bool = True):
     stream = storage.read_stream(spark, REQUEST_SCHEMA, source_path, files_per_batch)
     writer = (score_requests(model, stream).writeStream.format("parquet")
               .option("path", sink).option("checkpointLocation", sink + "_checkpoint")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from incidentlab.operators import intake
 from incidentlab.plans import ingest
+from incidentlab.sources import storage
 from incidentlab.streaming import intake as stream_intake
 
 
@@ -35,6 +36,18 @@ def test_stream_upsert_with_restart_equals_batch(spark, data_root, tmp_path):
     assert got == want
 
 
+def test_small_files_share_a_batch_and_batches_do_not_change_the_result(spark, data_root, tmp_path):
+    tables = tmp_path / "tables"
+    (spark.read.parquet(f"{data_root}/odd/intake_feed.parquet").repartition(3, "folio", "lote")
+     .write.parquet(str(tables / "intake_feed.parquet")))
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    together = stream_intake.stream_intake_upsert(spark, str(tables), one)
+    apart = stream_intake.stream_intake_upsert(spark, str(tables), many, files_per_batch=1)
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, apart.collect()))
+    assert storage.versions(spark, one) == [1]
+    assert storage.versions(spark, many) == [1, 2, 3]
+
+
 def test_small_batch_rewrites_only_the_years_it_touches(spark, tmp_path):
     base = str(tmp_path / "store")
 
