@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from incidentlab.llm import (backoff_scores, decontamination, domain_ratio, language, near_duplicates, queries,
@@ -379,6 +380,15 @@ def test_backoff_scores_equal_plain_counting(docs, nothing, order):
     assert backoff_scores.backoff_scores(nothing).count() == 0
 
 
+def test_a_text_asks_only_for_ngrams_whose_parts_are_known():
+    keys, _ = backoff_scores.ngram_keys(pa.chunked_array([["a b c d", "b c"]]), 3)
+    first = backoff_scores._asked(keys, np.zeros(keys.shape, int), 0, 2)
+    assert first.tolist() == [[True] * 6, [False, True, True, True, False, True], [False] * 6]
+    # The pair "c d" occurs once, so no triple that holds it can occur twice.
+    count = np.array([[1, 2, 2, 1, 2, 2], [0, 2, 2, 1, 0, 2], [0] * 6])
+    assert backoff_scores._asked(keys, count, 1, 2)[2].tolist() == [False, False, True, False, False, False]
+
+
 def test_language_model_uses_two_words_of_context(spark, tmp_path):
     texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(
