@@ -204,3 +204,12 @@ def test_components_are_joined_without_broadcast(spark):
     result = connected_components(nodes, edges)
     assert "BroadcastHashJoin" not in _joins(result)
     assert {r.id: r.label for r in result.collect()} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 4}
+
+
+def test_hot_spot_labels_are_planned_in_few_joins(spark, capsys):
+    rows = [(float(i % 40) * 3, float(i // 40) * 3, 1, f"k{i:04}") for i in range(400)]
+    labels = sp.dbscan_points(spark.createDataFrame(rows, "x double, y double, w long, key string"), 10.0, 5)
+    capsys.readouterr()
+    labels.explain()
+    assert capsys.readouterr().out.count("Join") <= 8
+    assert {r["cluster"] for r in labels.collect()} == {0}
