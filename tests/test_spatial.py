@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from incidentlab.functions import geo
+from incidentlab.functions import geo, graph
+from incidentlab.functions.frames import checkpointed
 from incidentlab.functions.graph import connected_components
 from incidentlab.operators import spatial as sp
 
@@ -206,6 +207,25 @@ def test_components_are_joined_without_broadcast(spark):
     assert {r.id: r.label for r in result.collect()} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 4}
 
 
+def test_a_long_chain_of_nodes_is_joined_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "checkpointed", lambda df: rounds.append(1) or checkpointed(df))
+    ids = [(i * 389) % 1000 for i in range(1000)]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    assert {r.label for r in connected_components(spark.range(1000), edges).collect()} == {0}
+    assert len(rounds) <= 13
+
+
+def test_a_stored_table_has_no_part_for_each_empty_shuffle_partition(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        stored = checkpointed(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert stored.rdd.getNumPartitions() <= 20 and stored.count() == 10
+
+
 def test_hot_spot_labels_are_planned_in_few_joins(spark, capsys):
     rows = [(float(i % 40) * 3, float(i // 40) * 3, 1, f"k{i:04}") for i in range(400)]
     labels = sp.dbscan_points(spark.createDataFrame(rows, "x double, y double, w long, key string"), 10.0, 5)
